@@ -23,6 +23,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
         p = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for t in ("click_events", "app_events"):
+        p = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(p):
+            con.execute(
+                f"CREATE VIEW {t}_pos AS SELECT file_row_number AS pos, * EXCLUDE (file_row_number) "
+                f"FROM read_parquet('{p}', file_row_number = true)"
+            )
     return con
 
 
