@@ -101,3 +101,37 @@ def drain(
     marker.write.mode("overwrite").parquet(f"{run.control}/end-of-input")
     once()
     return spark.read.parquet(run.output)
+
+
+def drain_updates(
+    spark: SparkSession,
+    name: str,
+    stream: DataFrame,
+    keys: list[str],
+    run: StreamRun | None = None,
+) -> DataFrame:
+    """Run an updating aggregate (update mode) until its input is exhausted; return the table.
+
+    Each micro-batch's changed rows land in their own ``batch=<id>`` folder (overwritten on a
+    replay, so a restart counts nothing twice); the table is the latest row per key.
+    """
+    run = run or StreamRun(run_dir(spark, name))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")
+
+    q = (
+        stream.writeStream.outputMode("update").foreachBatch(land)
+        .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return latest_per_key(spark.read.parquet(run.output), keys)
+
+
+def latest_per_key(landed: DataFrame, keys: list[str], batch_col: str = "batch") -> DataFrame:
+    """The newest landed row per key (greatest batch id)."""
+    from pyspark.sql import functions as F
+
+    values = [c for c in landed.columns if c not in keys and c != batch_col]
+    best = landed.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(batch_col)).alias("_v"))
+    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
