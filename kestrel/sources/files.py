@@ -31,7 +31,7 @@ def read_tagged(spark: SparkSession, path: str, layouts: dict[str, StructType],
     as text; each returned DataFrame filters its own files.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("_file"),
-                                         F.col("_metadata.row_index").alias("_row"))
+                                         F.monotonically_increasing_id().alias("_row"))
     tagged = lines.withColumn("_tag", tag_of(F.col("_file")))
     out = {}
     for tag, schema in layouts.items():
