@@ -298,3 +298,37 @@ def catalog_table_roundtrip(spark: SparkSession, data_dir: str, database: str =
 CATALOG_TABLE_ROUNDTRIP_SQL = """
 SELECT 'shop_orders' AS table_name, count(*) AS row_count, CAST(sum(total_amount) AS DECIMAL(38,2)) AS amount_total FROM order_info
 """
+
+
+CLICK_URL_CELLS_SQL = """
+WITH c AS (SELECT "user" AS row_key, ts AS version, max(url) AS value FROM click_events
+           WHERE "user" IS NOT NULL AND url IS NOT NULL GROUP BY ALL)
+SELECT row_key, 'info' AS family, 'url' AS qualifier, version, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY version DESC) AS r FROM c) WHERE r <= 5
+"""
+
+LAST_URL_PER_USER_KV_SQL = """
+SELECT 'last_url' AS hash_name, "user" AS field, arg_max(url, (ts, url)) AS value
+FROM click_events WHERE "user" IS NOT NULL AND url IS NOT NULL GROUP BY "user"
+"""
+
+CLICK_LOG_TO_TOPIC_SQL = """
+SELECT NULL::VARCHAR AS key, coalesce("user", '') || ',' || coalesce(url, '') || ',' || ts::VARCHAR AS value FROM click_events
+"""
+
+CLICK_LOG_ROLLING_TEXT_SQL = """
+SELECT coalesce("user", '') || ',' || coalesce(url, '') || ',' || ts::VARCHAR AS value FROM click_events
+"""
+
+CLICK_LOG_JDBC_APPEND_SQL = """
+SELECT "user", url FROM click_events
+"""
+
+CLICK_LOG_TO_PARQUET_SQL = """
+SELECT "user", url, ts, make_timestamp(ts * 1000) AS event_time FROM click_events WHERE "user" IS NOT NULL AND url IS NOT NULL
+"""
+
+WORD_COUNT_SQL = """
+WITH w AS (SELECT unnest(regexp_split_to_array(regexp_replace(text, '\\r$', ''), '\\r?\\n| ')) AS word FROM documents WHERE text IS NOT NULL)
+SELECT word, count(*) AS cnt FROM w WHERE word <> '' GROUP BY word
+"""
