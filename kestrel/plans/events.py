@@ -272,3 +272,22 @@ UNION ALL
 SELECT order_id, NULL, ts, 'missing_app' FROM g
 WHERE NOT EXISTS (SELECT 1 FROM a WHERE g.order_id = a.order_id AND abs(a.ts - g.ts) <= 5000)
 """
+
+
+def periodic_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, timers 10 s after an arming click emit the user's lifetime click count."""
+    clicks = read_table(spark, data_dir, "click_events", ["user", "ts"]).where(F.col("user").isNotNull())
+    return S.periodic_counts(clicks, 10_000)
+
+
+def periodic_user_count_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periodic count as a stream: keyed state with event-time timers, drained to the end."""
+    from kestrel.operators.windows import with_event_time
+    from kestrel.plans.clicks import CLICK_LATENESS
+    from kestrel.streaming.keyed import periodic_count_stream
+    from kestrel.streaming.runner import drain
+
+    def build(s):
+        return periodic_count_stream(with_event_time(s, delay=CLICK_LATENESS).where(F.col("user").isNotNull()))
+
+    return drain(spark, "periodic_user_count", data_dir, "click_events", build)
