@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.running import Running, keyed_running, shifted
 
-HOUR_MS = 3_600_000
+# Time buckets of running aggregates over time: at most one day of one key per task.
+DAY_MS = 86_400_000
 
 
 def distinct_events(events: DataFrame, pos: str = "pos") -> DataFrame:
@@ -22,9 +23,9 @@ def distinct_events(events: DataFrame, pos: str = "pos") -> DataFrame:
 
 
 def number_events(events: DataFrame, key: str, ts: str = "ts", pos: str = "pos", rn: str = "rn") -> DataFrame:
-    """Number each key's events 1, 2, ... in (ts, pos) order, bucketed by hour."""
+    """Number each key's events 1, 2, ... in (ts, pos) order, bucketed by day."""
     return keyed_running(events, [key], [ts, pos], [Running(rn, "count")],
-                         bucket=F.floor(F.col(ts) / F.lit(HOUR_MS)))
+                         bucket=F.floor(F.col(ts) / F.lit(DAY_MS)))
 
 
 def consecutive_run_position(events: DataFrame, key: str, is_step: Column, ts: str = "ts",
@@ -38,7 +39,7 @@ def consecutive_run_position(events: DataFrame, key: str, is_step: Column, ts: s
     with_reset = keyed_running(
         numbered, [key], [ts, pos],
         [Running("_last_break", "max", F.when(~F.col("_step"), F.col("rn")))],
-        bucket=F.floor(F.col(ts) / F.lit(HOUR_MS)),
+        bucket=F.floor(F.col(ts) / F.lit(DAY_MS)),
     )
     return with_reset.withColumn(
         "run_pos",
@@ -114,7 +115,7 @@ def next_event_within(starts: DataFrame, follows: DataFrame, key: str, ts: str,
     both = a.unionByName(b).withColumn("_neg", -F.col("_t"))
     nxt = keyed_running(
         both, [key], "_neg", [Running("_next", "min", F.when(~F.col("_start"), F.col("_t")))],
-        bucket=F.floor(F.col("_neg") / F.lit(HOUR_MS)), frame="range",
+        bucket=F.floor(F.col("_neg") / F.lit(DAY_MS)), frame="range",
     )
     hit = F.col("_next").isNotNull() & (F.col("_next") - F.col("_t") < within_ms)
     return nxt.where(F.col("_start")).select(

@@ -8,7 +8,6 @@ names none (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,16 +35,18 @@ def get_session(master: str | None = None, app_name: str = "kestrel", conf: dict
     return spark
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; when unset (a local session), a folder under the
-    system temp directory is chosen and recorded in the session so later calls agree.
+    Read from ``spark.checkpoint.dir``; when unset (a local session), one fresh folder under
+    the system temp directory is used for the life of the process.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = os.path.join(tempfile.gettempdir(), "kestrel-shared")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = _LOCAL_FALLBACK.setdefault("dir", tempfile.mkdtemp(prefix="kestrel-shared-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

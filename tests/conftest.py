@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 import time
 
 os.environ["TZ"] = "UTC"
@@ -17,13 +16,8 @@ if ROOT not in sys.path:
 def spark():
     from kestrel.session import get_session
 
-    s = get_session(
-        master="local[*]",
-        app_name="kestrel-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
-    )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-"))
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    s = get_session(master="local[*]", app_name="kestrel-tests", conf=conf)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

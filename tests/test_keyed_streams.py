@@ -105,8 +105,10 @@ def test_periodic_counts_long_chain(spark):
     rows = [("hot", 1000 + 3000 * i) for i in range(400)] + [("hot", 1000 + 3000 * i) for i in range(0, 400, 7)]
     rows += [("quiet", 5), ("quiet", 10_005), ("quiet", 10_006), ("quiet", 50_000)]
     df = spark.createDataFrame(rows, "user string, ts long")
-    got = {tuple(r) for r in S.periodic_counts(df, 10_000).collect()}
-    assert got == _periodic_python(rows)
+    want = _periodic_python(rows)
+    assert {tuple(r) for r in S.periodic_counts(df, 10_000).collect()} == want
+    # the same with chains forced onto the doubling path
+    assert {tuple(r) for r in S.periodic_counts(df, 10_000, max_chain_rows=3).collect()} == want
 
 
 def test_periodic_stream_equals_batch(spark, sf0001):
