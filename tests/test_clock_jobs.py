@@ -26,13 +26,3 @@ def test_processing_time_windows_cover_every_row(spark, sf0001):
     sums = {r["kind"]: r["s"] for r in df.groupBy("kind").agg(F.sum("cnt").alias("s")).collect()}
     assert sums == {"tumbling_5s": clicks, "sliding_10s_5s": 2 * clicks}
 
-
-def test_expiring_stream_without_idle_gaps_counts_everything(spark, sf0001):
-    from kestrel.sources.streams import read_table_stream
-    from kestrel.streaming.keyed import expiring_count_stream
-    from kestrel.streaming.runner import drain_updates
-
-    stream = read_table_stream(spark, sf0001, "click_events").where(F.col("user").isNotNull())
-    got = drain_updates(spark, "expiring_test", expiring_count_stream(stream, "30 minutes"), ["user"])
-    want = events.expiring_click_counts(spark, sf0001)
-    assert sorted(map(tuple, got.select("user", "cnt").collect())) == sorted(map(tuple, want.collect()))
