@@ -329,3 +329,45 @@ def processing_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = read_table(spark, data_dir, "click_events", ["user"]).where(F.col("user").isNotNull())
     return processing_time_windows(rows, "user")
+
+
+def _app_stream_job(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """Drain the app log as a stream with arrival positions, event time and a watermark,
+    dropping exact repeated rows within the watermark, through ``build``."""
+    from kestrel.streaming.runner import drain
+
+    def shaped(s):
+        s = s.withColumn("event_time", F.timestamp_millis("ts"))
+        s = s.withWatermark("event_time", APP_LATENESS).dropDuplicatesWithinWatermark(APP_COLS)
+        return build(s)
+
+    return drain(spark, name, data_dir, "app_events", shaped, position=True)
+
+
+# Allowed lateness of the app log.
+APP_LATENESS = "3 hours"
+
+
+def login_fail_alerts_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login-failure alerts as a stream with per-user state and event-time order."""
+    from kestrel.streaming.patterns import fail_streak_alerts_stream
+
+    return _app_stream_job(spark, data_dir, "login_fail_alerts", fail_streak_alerts_stream)
+
+
+def login_fail_triples_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of failed logins as a stream with per-user state and event-time order."""
+    from kestrel.streaming.patterns import fail_triples_stream
+
+    def build(s):
+        return fail_triples_stream(s.where(F.col("event_type").isin("login_fail", "login_success")))
+
+    return _app_stream_job(spark, data_dir, "login_fail_triples", build)
+
+
+def action_rule_matches_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule matches as a stream: broadcast rules, each user's last action kept as state."""
+    from kestrel.streaming.patterns import rule_pairs_stream
+
+    rules = spark.createDataFrame(ACTION_RULES, "first string, second string, effective_from bigint")
+    return _app_stream_job(spark, data_dir, "action_rule_matches", lambda s: rule_pairs_stream(s, rules))

@@ -60,12 +60,21 @@ def end_of_input_row(schema: StructType, ts_col: str = "ts") -> dict:
 
 
 def table_stream_with_control(spark: SparkSession, data_dir: str, table: str, run: StreamRun,
-                              schema: StructType | None = None) -> DataFrame:
-    """The table as a stream, unioned with the run's (initially empty) control folder."""
+                              schema: StructType | None = None, position: bool = False) -> DataFrame:
+    """The table as a stream, unioned with the run's (initially empty) control folder.
+
+    With ``position``, rows carry ``pos``: their row index in the table's file (the marker
+    row comes after every data row).
+    """
+    from pyspark.sql import functions as F
+
     schema = schema or table_schema(spark, data_dir, table)
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{run.control}/empty")
     main = read_table_stream(spark, data_dir, table, schema)
     control = spark.readStream.schema(schema).parquet(run.control + "/*")
+    if position:
+        main = main.withColumn("pos", F.col("_metadata.row_index"))
+        control = control.withColumn("pos", F.lit(2**62).cast("long"))
     return main.unionByName(control)
 
 
@@ -78,6 +87,7 @@ def drain(
     ts_col: str = "ts",
     output_mode: str = "append",
     run: StreamRun | None = None,
+    position: bool = False,
 ) -> DataFrame:
     """Run ``build`` over ``table`` as a stream until the input is exhausted; return its output.
 
@@ -88,7 +98,7 @@ def drain(
     schema = table_schema(spark, data_dir, table)
 
     def once():
-        stream = table_stream_with_control(spark, data_dir, table, run, schema)
+        stream = table_stream_with_control(spark, data_dir, table, run, schema, position)
         q = (
             build(stream).writeStream.format("parquet").outputMode(output_mode)
             .option("path", run.output).option("checkpointLocation", run.checkpoint)
