@@ -27,10 +27,13 @@ def read_with_position(
 
     Arrival order is the stored order: files by path, rows by their index in the file. The
     position is the file's offset (rows in earlier files) plus the row index. The offsets come
-    from a table with one row per input file, which is what is broadcast.
+    from a table with one row per input file, which is what is broadcast; a single file needs
+    no offsets.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     cols = columns or df.columns
+    if len(df.inputFiles()) == 1:
+        return df.select(F.col("_metadata.row_index").alias(pos_col), *cols)
     scan = df.select(
         *cols,
         F.col("_metadata.file_path").alias("_file"),
