@@ -371,3 +371,52 @@ def action_rule_matches_streaming(spark: SparkSession, data_dir: str) -> DataFra
 
     rules = spark.createDataFrame(ACTION_RULES, "first string, second string, effective_from bigint")
     return _app_stream_job(spark, data_dir, "action_rule_matches", lambda s: rule_pairs_stream(s, rules))
+
+
+def order_click_interval_join_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-to-click interval join as a stream-stream join; both sides carry a watermark,
+    so join state older than the bound and the lateness is dropped."""
+    from kestrel.plans.clicks import CLICK_LATENESS
+    from kestrel.streaming.runner import drain_tables
+
+    def build(s):
+        creates = (s["app_events"].where(F.col("event_type") == "create")
+                   .select("user_id", "order_id", F.col("ts").alias("order_ts"))
+                   .withColumn("order_time", F.timestamp_millis("order_ts"))
+                   .withWatermark("order_time", CLICK_LATENESS))
+        clicks = (s["click_events"].select("user", "url", F.col("ts").alias("click_ts"))
+                  .withColumn("click_time", F.timestamp_millis("click_ts"))
+                  .withWatermark("click_time", CLICK_LATENESS))
+        cond = (
+            (F.col("user_id") == F.col("user"))
+            & (F.col("click_time") >= F.col("order_time") - F.expr("INTERVAL 5 SECONDS"))
+            & (F.col("click_time") <= F.col("order_time") + F.expr("INTERVAL 10 SECONDS"))
+        )
+        return creates.join(clicks, cond).select("order_id", "user", "order_ts", "click_ts", "url")
+
+    return drain_tables(spark, "order_click_interval_join", data_dir, ["app_events", "click_events"], build)
+
+
+def payment_reconcile_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment reconciliation as a streaming full outer join within 5 s: matched pairs as they
+    meet, and each side's unmatched rows once the watermark passes their 5 s bound."""
+    from kestrel.streaming.runner import drain
+
+    def build(s):
+        s = s.where(F.col("order_id").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
+        s = s.withWatermark("event_time", APP_LATENESS).dropDuplicatesWithinWatermark(APP_COLS)
+        app = s.where(F.col("event_type") == "pay").select(
+            F.col("order_id").alias("a_order"), F.col("ts").alias("app_ts"), F.col("event_time").alias("a_time"))
+        gw = s.where(F.col("event_type") == "gateway_pay").select(
+            F.col("order_id").alias("g_order"), F.col("ts").alias("gateway_ts"), F.col("event_time").alias("g_time"))
+        cond = (
+            (F.col("a_order") == F.col("g_order"))
+            & (F.col("g_time") >= F.col("a_time") - F.expr("INTERVAL 5 SECONDS"))
+            & (F.col("g_time") <= F.col("a_time") + F.expr("INTERVAL 5 SECONDS"))
+        )
+        j = app.join(gw, cond, "full_outer")
+        status = (F.when(F.col("app_ts").isNull(), F.lit("missing_app"))
+                  .when(F.col("gateway_ts").isNull(), F.lit("missing_gateway")).otherwise(F.lit("matched")))
+        return j.select(F.coalesce("a_order", "g_order").alias("order_id"), "app_ts", "gateway_ts", status.alias("status"))
+
+    return drain(spark, "payment_reconcile", data_dir, "app_events", build)

@@ -145,3 +145,38 @@ def latest_per_key(landed: DataFrame, keys: list[str], batch_col: str = "batch")
     values = [c for c in landed.columns if c not in keys and c != batch_col]
     best = landed.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(batch_col)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def drain_tables(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    tables: list[str],
+    build: Callable[[dict[str, DataFrame]], DataFrame],
+    ts_col: str = "ts",
+    output_mode: str = "append",
+) -> DataFrame:
+    """``drain`` for a job over several logs read as streams (for example a stream-stream join).
+
+    ``build`` gets one stream per table, each unioned with its own control folder; at the end
+    of input a marker row lands on every table so that all watermarks move past the data.
+    """
+    run = StreamRun(run_dir(spark, name))
+    schemas = {t: table_schema(spark, data_dir, t) for t in tables}
+    parts = {t: StreamRun(f"{run.base}/{t}") for t in tables}
+
+    def once():
+        streams = {t: table_stream_with_control(spark, data_dir, t, parts[t], schemas[t]) for t in tables}
+        q = (
+            build(streams).writeStream.format("parquet").outputMode(output_mode)
+            .option("path", run.output).option("checkpointLocation", run.checkpoint)
+            .trigger(availableNow=True).queryName(f"{name}_{uuid.uuid4().hex[:8]}").start()
+        )
+        q.awaitTermination()
+
+    once()
+    for t in tables:
+        marker = spark.createDataFrame([end_of_input_row(schemas[t], ts_col)], schemas[t])
+        marker.write.mode("overwrite").parquet(f"{parts[t].control}/end-of-input")
+    once()
+    return spark.read.parquet(run.output)

@@ -11,3 +11,10 @@ def test_pattern_stream_equals_batch(spark, sf0001, name):
     batch = getattr(events, name)(spark, sf0001)
     stream = getattr(events, f"{name}_streaming")(spark, sf0001).select(*batch.columns)
     assert rows_of_spark(stream) == rows_of_spark(batch)
+
+
+@pytest.mark.parametrize("name", ["order_click_interval_join", "payment_reconcile"])
+def test_join_stream_equals_batch(spark, sf0001, name):
+    batch = getattr(events, name)(spark, sf0001)
+    stream = getattr(events, f"{name}_streaming")(spark, sf0001).select(*batch.columns)
+    assert rows_of_spark(stream) == rows_of_spark(batch)
