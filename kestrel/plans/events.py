@@ -420,3 +420,14 @@ def payment_reconcile_streaming(spark: SparkSession, data_dir: str) -> DataFrame
         return j.select(F.coalesce("a_order", "g_order").alias("order_id"), "app_ts", "gateway_ts", status.alias("status"))
 
     return drain(spark, "payment_reconcile", data_dir, "app_events", build)
+
+
+def order_pay_timeout_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment timeouts as a stream: per-order state, timeouts emitted as event time passes."""
+    from kestrel.streaming.patterns import pay_timeout_stream
+
+    def build(s):
+        s = s.where(F.col("order_id").isNotNull() & F.col("event_type").isin("create", "pay"))
+        return pay_timeout_stream(s)
+
+    return _app_stream_job(spark, data_dir, "order_pay_timeout", build)

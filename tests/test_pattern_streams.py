@@ -6,7 +6,7 @@ from kestrel.plans import events
 from tests.oracle import rows_of_spark
 
 
-@pytest.mark.parametrize("name", ["login_fail_alerts", "login_fail_triples", "action_rule_matches"])
+@pytest.mark.parametrize("name", ["login_fail_alerts", "login_fail_triples", "action_rule_matches", "order_pay_timeout"])
 def test_pattern_stream_equals_batch(spark, sf0001, name):
     batch = getattr(events, name)(spark, sf0001)
     stream = getattr(events, f"{name}_streaming")(spark, sf0001).select(*batch.columns)
