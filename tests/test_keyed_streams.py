@@ -37,7 +37,10 @@ def _drive(spark, folder, clicks, build):
             src = os.path.join(folder, f"stage-{i}")
             for f in sorted(os.listdir(src)):
                 if f.endswith(".parquet"):
-                    shutil.copy(os.path.join(src, f), os.path.join(landing, f"{i}-{f}"))
+                    dst = os.path.join(landing, f"{i}-{f}")
+                    shutil.copy(os.path.join(src, f), dst)
+                    # a file stream takes files in modification-time order: make arrival order explicit
+                    os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
         s = spark.readStream.schema(clicks.schema).option("maxFilesPerTrigger", 1).parquet(landing)
         q = (build(s.where(F.col("user").isNotNull())).writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
