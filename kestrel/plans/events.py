@@ -431,3 +431,20 @@ def order_pay_timeout_streaming(spark: SparkSession, data_dir: str) -> DataFrame
         return pay_timeout_stream(s)
 
     return _app_stream_job(spark, data_dir, "order_pay_timeout", build)
+
+
+def running_top_viewer_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running top viewer as a stream: per-user counts in keyed state, the global leader
+    carried between micro-batches as a one-row table per batch."""
+    from kestrel.session import run_dir
+    from kestrel.sources.streams import read_table_stream
+    from kestrel.streaming.keyed import leader_batch_writer, running_count_stream
+    from kestrel.streaming.runner import StreamRun
+
+    run = StreamRun(run_dir(spark, "running_top_viewer"))
+    s = read_table_stream(spark, data_dir, "click_events").withColumn("pos", F.col("_metadata.row_index"))
+    counted = running_count_stream(s.where(F.col("user").isNotNull()))
+    q = (counted.writeStream.foreachBatch(leader_batch_writer(run.output, f"{run.base}/leaders"))
+         .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(run.output).select("pos", "leader", "leader_cnt")

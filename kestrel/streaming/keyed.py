@@ -206,3 +206,40 @@ def delayed_notice_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFram
         step, "user string, url string, ts long, kind string, emitted_ms long",
         "waiting array<struct<url: string, ts: long, due: long>>", "append", GroupStateTimeout.ProcessingTimeTimeout,
     )
+
+
+def leader_batch_writer(output: str, leaders: str):
+    """A ``foreachBatch`` function continuing the running leader across micro-batches.
+
+    Each micro-batch (rows with ``pos, user, n`` from ``running_count_stream``) is scanned with
+    the bucketed global running maximum of (n, pos, user), seeded by the leader after the
+    previous batch, which is kept as a one-row table per batch id. Both outputs of a batch are
+    written under ``batch=<id>`` in overwrite mode, so a replayed batch replaces itself.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.running import Running, keyed_running
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seed = None
+        try:
+            prev = spark.read.parquet(leaders).where(F.col("batch") < batch_id).orderBy(F.desc("batch")).limit(1)
+            rows = prev.collect()
+            seed = rows[0] if rows else None
+        except AnalysisException:
+            seed = None  # no batch has committed a leader yet
+        best = F.struct(F.col("n").alias("c"), F.col("pos").alias("p"), F.col("user").alias("k"))
+        scanned = keyed_running(batch.select("pos", "user", "n"), [], "pos", [Running("_lead", "max", best)])
+        if seed is not None:
+            carried = F.struct(F.lit(seed["c"]).alias("c"), F.lit(seed["p"]).alias("p"), F.lit(seed["k"]).alias("k"))
+            scanned = scanned.withColumn("_lead", F.greatest(F.col("_lead"), carried))
+        result = scanned.select("pos", F.col("_lead.k").alias("leader"), F.col("_lead.c").alias("leader_cnt"),
+                                F.col("_lead").alias("_l")).cache()
+        result.drop("_l").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        last = result.agg(F.max("_l").alias("m")).select("m.c", "m.p", "m.k")
+        last.where(F.col("c").isNotNull()).write.mode("overwrite").parquet(f"{leaders}/batch={batch_id}")
+        result.unpersist()
+
+    return write

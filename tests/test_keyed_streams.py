@@ -120,3 +120,35 @@ def test_periodic_stream_equals_batch(spark, sf0001):
     batch = events.periodic_user_count(spark, sf0001)
     stream = events.periodic_user_count_streaming(spark, sf0001)
     assert rows_of_spark(stream.select(*batch.columns)) == rows_of_spark(batch)
+
+
+def test_running_leader_across_batches(spark, click_parts):
+    folder, clicks = click_parts
+    run = tempfile.mkdtemp(prefix="leader-run-")
+    out, leaders = os.path.join(run, "out"), os.path.join(run, "leaders")
+    import shutil
+
+    landing = tempfile.mkdtemp(prefix="landing-", dir=folder)
+    for i in range(4):
+        src = os.path.join(folder, f"stage-{i}")
+        for f in sorted(os.listdir(src)):
+            if f.endswith(".parquet"):
+                dst = os.path.join(landing, f"{i}-{f}")
+                shutil.copy(os.path.join(src, f), dst)
+                # a file stream takes files in modification-time order: make arrival order explicit
+                os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
+    s = spark.readStream.schema(clicks.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    q = (K.running_count_stream(s.where(F.col("user").isNotNull())).writeStream
+         .foreachBatch(K.leader_batch_writer(out, leaders))
+         .option("checkpointLocation", os.path.join(run, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out).select("pos", "leader", "leader_cnt")
+    want = S.running_leader(clicks.where(F.col("user").isNotNull()))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_running_top_viewer_streaming_job(spark, sf0001):
+    from kestrel.plans import events
+
+    batch = events.running_top_viewer(spark, sf0001)
+    assert rows_of_spark(events.running_top_viewer_streaming(spark, sf0001)) == rows_of_spark(batch)
