@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import written
+from kestrel.llm.storage import split_by_keys, written
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -63,7 +63,8 @@ def find_contained(
         met.groupBy("text_md5", "item", "size").agg(F.count_distinct("shingle").alias("met"))
         .where("met * 3 >= size").select("text_md5", "item"),
         "benchmark-candidates")
-    again = texts.join(candidates.select("text_md5").distinct(), "text_md5", "left_semi")
+    possible, _ = split_by_keys(texts, texts["text_md5"], candidates)
+    again = possible.join(candidates.select("text_md5"), "text_md5", "left_semi")
     held = again.select("text_md5", F.explode(F.array_distinct(shingle_hashes("text"))).alias("shingle")).join(
         known.select("item", "n", "shingle"), "shingle").distinct()
     return held.join(candidates, ["text_md5", "item"], "left_semi").groupBy("text_md5", "item", "n").agg(
@@ -74,4 +75,5 @@ def find_contained(
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", containment: float = CONTAINMENT) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns."""
     found = written(find_contained(docs, items, text_col, containment=containment).select("text_md5").distinct(), "contaminated-texts")
-    return docs.join(found, F.md5(docs[text_col]) == found["text_md5"], "left_anti")
+    possible, clean = split_by_keys(docs, F.coalesce(F.md5(docs[text_col]), F.lit("")), found)
+    return clean.unionByName(possible.join(found, F.md5(possible[text_col]) == found["text_md5"], "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, maxent, packing, quality, reputation, sharding, warc, wordpiece
 from kestrel.llm import near_duplicates as near
-from kestrel.llm.toxicity import ToxicityModel
+from kestrel.llm.toxicity import ToxicityModel, pick_labels
 from kestrel.sources.tables import read_table
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -82,7 +82,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_texts(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """(text, toxic) of the labelled documents that models may learn from; a quarter is held out."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where(_remainder("doc_id", 4) != 2)
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(pick_labels(labels), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.storage import written
+from kestrel.llm.storage import split_by_keys, written
 from kestrel.llm.words import mix, runs, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -207,8 +207,9 @@ def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: fl
     keyed = docs.select(F.md5(text_col).alias("key"), F.col(text_col).alias("text"))
     sketches = written(_sketches(keyed, idf), "near-sketches")
     pairs = written(_candidates(sketches), "near-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = written(keyed.join(needed, "key", "left_semi").dropDuplicates(["key"]), "near-texts")
+    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
+    possible, _ = split_by_keys(keyed, keyed["key"], needed)
+    texts = written(possible.join(needed, "key", "left_semi").dropDuplicates(["key"]), "near-texts")
     return written(_similar(pairs, texts, idf, similarity), "near-links")
 
 
@@ -243,14 +244,15 @@ def drop_near_duplicates(
             F.count("*").alias("copies"), F.first("best").alias("best")),
         "near-decisions")
     own = F.struct("id", "text_md5").eqNullSafe(F.col("best"))
-    text, ident = F.md5(docs[text_col]), docs[id_col]
+    text = F.md5(docs[text_col])
 
     def without(df: DataFrame, gone: DataFrame, how: str) -> DataFrame:
-        return df.join(gone, (text == gone["text_md5"]) & ident.eqNullSafe(gone["id"]), how)
+        return df.join(gone, (F.md5(df[text_col]) == gone["text_md5"]) & df[id_col].eqNullSafe(gone["id"]), how)
 
     repeated = grouped.where(own & (F.col("copies") > 1))
-    lost = grouped.where(~own | (F.col("copies") > 1)).select("id", "text_md5")
-    kept = without(docs, lost, "left_anti")
+    lost = grouped.where(~own | (F.col("copies") > 1)).select("text_md5", "id")
+    possible, single = split_by_keys(docs, F.coalesce(text, F.lit("")), lost)
+    kept = single.unionByName(without(possible, lost, "left_anti"))
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(without(docs, repeated, "left_semi").dropDuplicates([id_col, text_col]))
+    return kept.unionByName(without(possible, repeated, "left_semi").dropDuplicates([id_col, text_col]))

@@ -8,8 +8,8 @@ lighter. A clause scores the sum of its matches; a text is judged by its clauses
 
 Insults are patterns (whole words and word stems) with weights learned from labelled texts: how
 much more often they occur in toxic ones. A logistic curve, fitted on labelled texts that the
-patterns were not learned from, turns clause scores into a probability. At most ``MOST_LABELLED``
-labelled texts, picked by hash of the text, are used for learning.
+patterns were not learned from, turns clause scores into a probability. About ``MOST_LABELLED``
+labels, picked by hash of the document's id, are enough for learning (``pick_labels``).
 
 Null and empty texts have no clauses and get the lowest score. Equal texts get equal scores.
 """
@@ -145,6 +145,12 @@ def fit_curve(scores: np.ndarray, toxic: np.ndarray, steps: int = 30) -> np.ndar
     return w
 
 
+def pick_labels(labels: DataFrame, id_col: str = "doc_id", most: int = MOST_LABELLED) -> DataFrame:
+    """About ``most`` labels, spread evenly by the hash of their id; all of them if there are fewer."""
+    share = most / max(1, labels.count())
+    return written(labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20)), "picked-labels")
+
+
 def learn_patterns(labelled: DataFrame) -> dict[str, float]:
     """Weights of the patterns that mark toxic texts, from (text, toxic)."""
 
@@ -180,9 +186,7 @@ class ToxicityModel:
     def fit(cls, labelled: DataFrame) -> ToxicityModel:
         """Learn from (text, toxic); rows with a null in either are left out, equal texts count once."""
         rows = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic", F.xxhash64("text").alias("h"))
-        share = MOST_LABELLED / max(1, rows.count())
-        part = (F.col("h").bitwiseAND(F.lit((1 << 20) - 1)) / (1 << 20)) < share
-        rows = written(rows.where(part).dropDuplicates(["h"]), "toxicity-labels")
+        rows = written(rows.dropDuplicates(["h"]), "toxicity-labels")
         half = F.col("h").bitwiseAND(F.lit(1 << 21)) == 0
         patterns = learn_patterns(rows.where(half))
         seen = rows.where(~half).select(F.col("toxic"), cls(patterns, np.zeros(5)).clauses("text").alias("s")).toPandas()
