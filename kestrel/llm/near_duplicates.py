@@ -28,7 +28,7 @@ from pyspark.sql.types import IntegerType
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import split_by_keys, written
-from kestrel.llm.words import mix, runs, shingles, word_hashes
+from kestrel.llm.words import mix, runs, shingles, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -60,7 +60,7 @@ def document_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells + 1, np.int64)
-        for batch in batches:
+        for batch in slices(batches, 0):
             hashes, bounds = word_hashes(batch.column(0))
             doc = np.repeat(np.arange(len(bounds) - 1, dtype=np.int64), np.diff(bounds))
             keys = np.sort((doc << FREQUENCY_BITS) | (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64))
@@ -124,7 +124,7 @@ def _sketches(keyed: DataFrame, idf) -> DataFrame:
     """(key, samples, bands) of each distinct text that has words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             hashes, bounds = word_hashes(batch.column(1))
             keys, samples, bands = [], [], []
             for i, key in enumerate(batch.column(0).to_pylist()):
@@ -180,7 +180,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Data
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, None
-        for batch in batches:
+        for batch in slices(batches, 3):
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             hashes, bounds = word_hashes(batch.column(3))
             scores = np.zeros(len(a))

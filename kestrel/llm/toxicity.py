@@ -34,7 +34,7 @@ MOST_PATTERNS = 20_000
 LEAST_TEXTS = 6
 LEAST_WEIGHT = 2.0
 STEMS = range(4, 11)
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 TOKEN = regex.compile(r"[\p{L}\p{M}']+|[.!?;\n]")
 OTHER, TARGET, THREAT, NEGATION, REPORT, END, INSULT = range(7)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 WORD = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 END_MARK = "</w>"
 END = 256
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -8,11 +8,14 @@ have equal hashes in every process.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -62,6 +65,19 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[at[0] : at[-1]], at - at[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part has a few MB of text in column ``text``, or one longer text."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        ends = text_buffer(batch.column(text))[1]
+        at = 0
+        while at < batch.num_rows:
+            upto = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, side="right")) - 1)
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word; words end where their text ends."""
     solid = (data - np.uint8(9) > 4) & (data != 32)  # unsigned: bytes under 9 wrap around
