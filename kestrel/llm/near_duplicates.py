@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.storage import split_by_keys, written
+from kestrel.llm.storage import small_batches, split_by_keys, written
 from kestrel.llm.words import mix, runs, shingles, slices, word_hashes
 
 SHINGLE_WORDS = 5
@@ -203,6 +203,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Data
 
 def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Verified links (a, b, similarity) between different texts, named by the MD5 of the text."""
+    small_batches(docs.sparkSession)
     idf = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs, text_col))
     keyed = docs.select(F.md5(text_col).alias("key"), F.col(text_col).alias("text"))
     sketches = written(_sketches(keyed, idf), "near-sketches")

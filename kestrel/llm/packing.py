@@ -11,18 +11,23 @@ Null and empty texts are one end mark. Repeated rows are packed like any others.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from kestrel.llm.storage import written
+from kestrel.llm.storage import small_batches, written
+from kestrel.llm.wordpiece import byte_letters
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -42,17 +47,19 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
-        from kestrel.llm.wordpiece import byte_letters
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            tokenizer = json.load(file)
+        letters, special = byte_letters(), {t["id"] for t in tokenizer["added_tokens"]}
+        ranks = {bytes(letters[c] for c in piece): i for piece, i in tokenizer["model"]["vocab"].items() if i not in special}
+        self.quick = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def full(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.full = Tokenizer.from_file(path)
-        self.full.encode_special_tokens = True  # their names in a text are ordinary text
-        letters, special = byte_letters(), set(self.full.get_added_tokens_decoder())
-        ranks = {bytes(letters[c] for c in piece): i for piece, i in self.full.get_vocab().items() if i not in special}
-        self.quick = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        return tokenizer
 
     def encode(self, text: str) -> np.ndarray:
         if UNUSUAL.search(text):
@@ -60,6 +67,12 @@ class Encoder:
         return np.array(self.quick.encode_ordinary(text), "<u4")
 
 
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> Encoder:
+    """The encoder of a tokenizer file, kept by the Python process for its next task."""
+    return Encoder(path)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", most: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -69,7 +82,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = encoder_for(tokenizer)
         for batch in batches:
             doc, piece, start, length, ids = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
@@ -83,6 +96,7 @@ def token_pieces(
                 [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                  pa.array(length, pa.int64()), pa.array(ids, pa.binary())], names=["id", "piece", "start", "length", "ids"])
 
+    small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary")
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kestrel.llm.storage import written
+from kestrel.llm.storage import small_batches, written
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
@@ -80,6 +80,7 @@ def measures(counts: Column) -> dict[str, Column]:
 
 def group_limits(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """(lang, source, limits) of every group, ``limits`` a struct with one number per measure."""
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), counted(F.col(text_col)).alias("counts"))
     values = rows.select("lang", "source", base_failed(F.col("counts")).alias("failed"), *[v.alias(m) for m, v in measures(F.col("counts")).items()])
     fit = lambda m: F.when(~F.col("failed"), F.col(m))

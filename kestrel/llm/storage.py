@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import run_dir
@@ -37,3 +37,9 @@ def split_by_keys(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFram
     byte = F.conv(F.hex(F.substring(maps["bits"], (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = (F.bitmap_bucket_number(place(key)) == maps["part"]) & (F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1)
     return df.join(F.broadcast(maps), marked, "left_semi"), df.join(F.broadcast(maps), marked, "left_anti")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of a few MB, so that Python tasks stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from kestrel.llm.storage import written
+from kestrel.llm.storage import small_batches, written
 
 MOST_LABELLED = 20_000
 MOST_PATTERNS = 20_000
@@ -185,6 +185,7 @@ class ToxicityModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> ToxicityModel:
         """Learn from (text, toxic); rows with a null in either are left out, equal texts count once."""
+        small_batches(labelled.sparkSession)
         rows = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic", F.xxhash64("text").alias("h"))
         rows = written(rows.dropDuplicates(["h"]), "toxicity-labels")
         half = F.col("h").bitwiseAND(F.lit(1 << 21)) == 0

@@ -19,6 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from kestrel.llm.storage import small_batches
+
 WORD = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 END_MARK = "</w>"
 END = 256
@@ -123,5 +125,6 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], names=["id", "n_words", "n_tokens"])
 
+    small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(count, f"id {kind}, n_words long, n_tokens long")
