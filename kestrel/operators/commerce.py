@@ -34,7 +34,7 @@ def category_price_summary(sku: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"),
         F.sum("price").cast(MONEY_SUM).alias("price_sum"),
         F.min("price").alias("price_min"),
-        F.avg("price").cast("double").alias("price_mean"),
+        (F.sum("price").cast("double") / F.count("price")).alias("price_mean"),
         F.max("price").alias("price_max"),
     )
 

@@ -57,12 +57,10 @@ def flat_map_cases(df: DataFrame, cases: list[tuple[Column, list[Column]]], defa
 def partition_by_expr(df: DataFrame, n: int, expr: Column) -> DataFrame:
     """Put each row into the partition ``pmod(expr, n)`` chosen by the caller.
 
-    Rows are hash-partitioned on that number; with ``n`` partitions the numbers 0..n-1 land in
-    distinct partitions only if their hashes do, so the partition id is also returned as
-    ``part`` for consumers that group by it.
+    The number is also returned as ``part`` for consumers that group by it.
     """
     part = F.pmod(expr, F.lit(n)).cast("int")
-    return df.withColumn("part", part).repartition(n, "part")
+    return df.withColumn("part", part).repartitionById(n, F.col("part"))
 
 
 def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame, dict], pd.DataFrame], schema: str,

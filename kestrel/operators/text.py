@@ -47,11 +47,16 @@ def url_parts(clicks: DataFrame, url: str = "url", pos: str = "pos") -> DataFram
     ).select(pos, F.col("idx").cast("int"), "piece")
 
 
+#: Epoch milliseconds of the years 1 to 9999.
+TIMESTAMP_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def parse_event_lines(lines: DataFrame, line: str = "value") -> DataFrame:
     """Parse 'user,url,ts' lines into typed clicks; bad lines are flagged, not fatal.
 
     A line is good with exactly three comma-separated pieces (each trimmed), the first two
-    non-empty and the third a 64-bit integer. Returns ``raw, bad, user, url, ts, event_time``.
+    non-empty and the third a 64-bit integer. An integer outside the years 1 to 9999 gives a good
+    line without an event time. Returns ``raw, bad, user, url, ts, event_time``.
     """
     pieces = F.transform(F.split(F.col(line), ",", -1), lambda p: trim_ws(p))
     p2 = F.get(pieces, 2)
@@ -68,5 +73,5 @@ def parse_event_lines(lines: DataFrame, line: str = "value") -> DataFrame:
         F.when(F.col("_good"), F.get(F.col("_p"), 0)).alias("user"),
         F.when(F.col("_good"), F.get(F.col("_p"), 1)).alias("url"),
         F.when(F.col("_good"), F.col("_ts")).alias("ts"),
-        F.when(F.col("_good"), F.timestamp_millis(F.col("_ts"))).alias("event_time"),
+        F.when(F.col("_good") & F.col("_ts").between(*TIMESTAMP_MS), F.timestamp_millis(F.col("_ts"))).alias("event_time"),
     )

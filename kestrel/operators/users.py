@@ -207,9 +207,9 @@ def concurrent_logins(logins: DataFrame) -> DataFrame:
             F.unix_micros("logout_ts").alias("t_out"),
         )
     )
-    valid = s.where(F.col("t_out").isNull() | (F.col("t_out") > F.col("t_in")))
-    events = valid.select("user_id", "ip", F.col("t_in").alias("t"), F.lit(1).alias("d"), F.lit(True).alias("q")).unionByName(
-        valid.where(F.col("t_out").isNotNull()).select(
+    opens = F.col("t_out").isNull() | (F.col("t_out") > F.col("t_in"))  # other sessions are logins only
+    events = s.select("user_id", "ip", F.col("t_in").alias("t"), opens.cast("int").alias("d"), F.lit(True).alias("q")).unionByName(
+        s.where(F.col("t_out") > F.col("t_in")).select(
             "user_id", "ip", F.col("t_out").alias("t"), F.lit(-1).alias("d"), F.lit(False).alias("q")
         )
     )

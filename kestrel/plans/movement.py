@@ -39,7 +39,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = T.word_count(read_table(spark, data_dir, "documents", ["text"]))
     out = run_dir(spark, "word_count")
     FS.write_text(counts.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value")), out)
-    lines = spark.read.text(out)
+    lines = spark.read.text(out, lineSep="\n")
     return lines.select(
         F.regexp_extract("value", r"^([\s\S]*)\t([0-9]+)$", 1).alias("word"),
         F.regexp_extract("value", r"^([\s\S]*)\t([0-9]+)$", 2).cast("bigint").alias("cnt"),
@@ -216,7 +216,7 @@ def click_log_rolling_text(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_table_stream(spark, data_dir, "click_events")
     lines = stream.select(FS.delimited_line(["user", "url", "ts"]).alias("value"))
     FS.start_rolling_text(lines, run.output, run.checkpoint, available_now=True).awaitTermination()
-    return spark.read.text(run.output)
+    return spark.read.text(run.output, lineSep="\n")
 
 
 # ---- change logs and catalog ------------------------------------------------------------

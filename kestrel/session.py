@@ -41,11 +41,13 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; when unset (a local session), one fresh folder under
-    the system temp directory is used for the life of the process.
+    Read from ``spark.checkpoint.dir``; when unset in a local session, one fresh folder under the
+    system temp directory is used for the life of the process. A cluster must name its folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = _LOCAL_FALLBACK.setdefault("dir", tempfile.mkdtemp(prefix="kestrel-shared-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
