@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import patterns as P
 from kestrel.operators import stateful as S
-from kestrel.sources.tables import read_table, read_with_position
+from kestrel.sources.tables import add_position, read_table, read_with_position, table_path
 
 APP_COLS = ["user_id", "order_id", "event_type", "ip_address", "channel", "status", "ts"]
 
@@ -442,7 +442,7 @@ def running_top_viewer_streaming(spark: SparkSession, data_dir: str) -> DataFram
     from kestrel.streaming.runner import StreamRun
 
     run = StreamRun(run_dir(spark, "running_top_viewer"))
-    s = read_table_stream(spark, data_dir, "click_events").withColumn("pos", F.col("_metadata.row_index"))
+    s = add_position(spark, read_table_stream(spark, data_dir, "click_events"), table_path(data_dir, "click_events"))
     counted = running_count_stream(s.where(F.col("user").isNotNull()))
     q = (counted.writeStream.foreachBatch(leader_batch_writer(run.output, f"{run.base}/leaders"))
          .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())

@@ -110,7 +110,8 @@ def pay_timeout_stream(events: DataFrame, within_ms: int = 900_000) -> DataFrame
     Per order the state holds creates not yet decided and the payment times that may still
     decide them. A create is decided as 'paid' once its first payment at or after it is behind
     the watermark (every earlier payment has then arrived) and less than ``within_ms`` after
-    it, and as 'timeout' once the watermark passes ``create + within_ms`` without one. An
+    it, and as 'timeout' once the watermark passes ``create + within_ms`` without one. A payment
+    that arrives before its order is kept until the watermark passes it. An
     event-time timeout wakes the order when no new events arrive.
     """
 
@@ -138,11 +139,11 @@ def pay_timeout_stream(events: DataFrame, within_ms: int = 900_000) -> DataFrame
                 out.append((key[0], c["user_id"], c["ts"], None, "timeout"))
             else:
                 open_creates.append(c)
-        if open_creates:
-            oldest = open_creates[0]["ts"]
-            pays = [p for p in pays if p >= oldest]
+        oldest = min([wm, *(c["ts"] for c in open_creates)])
+        pays = [p for p in pays if p >= oldest]
+        if open_creates or pays:
             state.update((open_creates, pays))
-            state.setTimeoutTimestamp(max(oldest + within_ms, wm + 1))
+            state.setTimeoutTimestamp(max(oldest + within_ms if open_creates else pays[-1] + 1, wm + 1))
         elif state.exists:
             state.remove()
         yield pd.DataFrame(out, columns=["order_id", "user_id", "create_ts", "pay_ts", "status"])

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from kestrel.session import run_dir
 from kestrel.sources.streams import read_table_stream, table_schema
+from kestrel.sources.tables import add_position, table_path
 
 # Time of the end-of-input marker: 2100-01-01T00:00:00Z in epoch milliseconds.
 END_OF_INPUT_MS = 4102444800000
@@ -63,8 +64,8 @@ def table_stream_with_control(spark: SparkSession, data_dir: str, table: str, ru
                               schema: StructType | None = None, position: bool = False) -> DataFrame:
     """The table as a stream, unioned with the run's (initially empty) control folder.
 
-    With ``position``, rows carry ``pos``: their row index in the table's file (the marker
-    row comes after every data row).
+    With ``position``, rows carry ``pos``: their position in arrival order over all files (the
+    marker row comes after every data row).
     """
     from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def table_stream_with_control(spark: SparkSession, data_dir: str, table: str, ru
     main = read_table_stream(spark, data_dir, table, schema)
     control = spark.readStream.schema(schema).parquet(run.control + "/*")
     if position:
-        main = main.withColumn("pos", F.col("_metadata.row_index"))
+        main = add_position(spark, main, table_path(data_dir, table))
         control = control.withColumn("pos", F.lit(2**62).cast("long"))
     return main.unionByName(control)
 

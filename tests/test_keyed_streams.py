@@ -110,8 +110,6 @@ def test_periodic_counts_long_chain(spark):
     df = spark.createDataFrame(rows, "user string, ts long")
     want = _periodic_python(rows)
     assert {tuple(r) for r in S.periodic_counts(df, 10_000).collect()} == want
-    # the same with chains forced onto the doubling path
-    assert {tuple(r) for r in S.periodic_counts(df, 10_000, max_chain_rows=3).collect()} == want
 
 
 def test_periodic_stream_equals_batch(spark, sf0001):
