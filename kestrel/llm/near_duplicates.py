@@ -76,15 +76,25 @@ def document_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
     return (1 + np.log((1 + found[cells]) / (1 + found[:cells]))).astype(np.float32)
 
 
-def weighted_shingles(hashes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of a text, in order of their hash, and their weights."""
-    marks = shingles(hashes, SHINGLE_WORDS)
-    width = len(hashes) - len(marks) + 1
-    sums = np.concatenate(([0.0], np.cumsum(idf[(hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)], dtype=np.float64)))
-    order = np.argsort(marks)
-    first, counts = runs(marks[order])
-    first = order[first]
-    return marks[first], (counts * (sums[first + width] - sums[first]) / width).astype(np.float32)
+def weighted_shingles(
+    hashes: np.ndarray, bounds: np.ndarray, idf: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct shingles of each text, in order of their hash, and their weights."""
+    rarity = idf[(hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
+
+    def weighed(at: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        width = max(1, min(SHINGLE_WORDS, end - at))
+        total = sum(rarity[at + k : end - width + 1 + k] for k in range(width))
+        return shingles(hashes[at:end], width), total / np.float32(width)
+
+    marks, weights = weighed(0, len(hashes))  # those that cross the end of a text are left out below
+    for at, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        last = end - SHINGLE_WORDS + 1
+        own, weight = (marks[at:last], weights[at:last]) if last > at else weighed(at, end)
+        order = np.argsort(own)
+        own = own[order]
+        first, counts = runs(own)
+        yield own[first], weight[order[first]] * counts.astype(np.float32)
 
 
 def _drawn(table: np.ndarray, index: np.ndarray) -> np.ndarray:
@@ -113,10 +123,11 @@ def weighted_samples(marks: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key for each band of samples."""
+    """One 64-bit bucket key for each band of each text's samples."""
+    bands = samples.reshape(-1, BANDS, BAND_SAMPLES).astype(np.uint64)
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for part in samples.reshape(BANDS, BAND_SAMPLES).T.astype(np.uint64):
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + part)
+    for k in range(BAND_SAMPLES):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, k])
     return key.view(np.int64)
 
 
@@ -126,15 +137,16 @@ def _sketches(keyed: DataFrame, idf) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             hashes, bounds = word_hashes(batch.column(1))
-            keys, samples, bands = [], [], []
-            for i, key in enumerate(batch.column(0).to_pylist()):
-                if key is not None and bounds[i + 1] > bounds[i]:
-                    s = weighted_samples(*weighted_shingles(hashes[bounds[i] : bounds[i + 1]], idf.value))
+            keys, samples = [], []
+            for key, (marks, weights) in zip(batch.column(0).to_pylist(), weighted_shingles(hashes, bounds, idf.value)):
+                if key is not None and len(marks):
                     keys.append(key)
-                    samples.append(s.tobytes())
-                    bands.append(band_keys(s))
+                    samples.append(weighted_samples(marks, weights))
+            drawn = np.array(samples, np.uint32).reshape(-1, SAMPLES)
+            bands = pa.ListArray.from_arrays(
+                pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(band_keys(drawn).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(samples, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                [pa.array(keys, pa.string()), pa.array([s.tobytes() for s in drawn], pa.binary()), bands],
                 names=["key", "samples", "bands"])
 
     return keyed.mapInArrow(sketch, "key string, samples binary, bands array<long>").dropDuplicates(["key"])
@@ -184,10 +196,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Data
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             hashes, bounds = word_hashes(batch.column(3))
             scores = np.zeros(len(a))
-            for i in range(len(a)):
+            for i, (marks, weights) in enumerate(weighted_shingles(hashes, bounds, idf.value)):
                 if a[i] != last:
-                    last, leader = a[i], weighted_shingles(word_hashes(batch.column(2).slice(i, 1))[0], idf.value)
-                marks, weights = weighted_shingles(hashes[bounds[i] : bounds[i + 1]], idf.value)
+                    last, leader = a[i], next(weighted_shingles(*word_hashes(batch.column(2).slice(i, 1)), idf.value))
                 _, x, y = np.intersect1d(leader[0], marks, assume_unique=True, return_indices=True)
                 both = np.minimum(leader[1][x], weights[y]).sum(dtype=np.float64)
                 scores[i] = both / (leader[1].sum(dtype=np.float64) + weights.sum(dtype=np.float64) - both)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16  # Arrays of 64-bit numbers over a block stay in a core's cache.
 SLICE_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -123,8 +123,10 @@ def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values begins in a sorted array, and how long it is."""
-    first = np.flatnonzero(np.concatenate(([len(values) > 0], values[1:] != values[:-1])))
-    return first, np.diff(first, append=len(values))
+    edges = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=edges[1:-1])
+    at = np.flatnonzero(edges)
+    return at[:-1], at[1:] - at[:-1]
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
