@@ -13,7 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT_CONF = {
+    STATE_STORE: STATE_ON_DISK,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -35,6 +39,15 @@ def get_session(master: str | None = None, app_name: str = "kestrel", conf: dict
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams started from now on keep their state in RocksDB, so that it may exceed memory.
+
+    A state store that the session names is left as it is.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, STATE_ON_DISK)
+
+
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kestrel.session import run_dir
+from kestrel.session import keep_state_on_disk, run_dir
 from kestrel.sources.streams import read_table_stream, table_schema
 from kestrel.sources.tables import add_position, table_path
 
@@ -95,6 +95,7 @@ def drain(
     ``build`` maps the raw stream (table schema) to the result stream; it declares its own
     event time and watermark.
     """
+    keep_state_on_disk(spark)
     run = run or StreamRun(run_dir(spark, name))
     schema = table_schema(spark, data_dir, table)
 
@@ -126,6 +127,7 @@ def drain_updates(
     Each micro-batch's changed rows land in their own ``batch=<id>`` folder (overwritten on a
     replay, so a restart counts nothing twice); the table is the latest row per key.
     """
+    keep_state_on_disk(spark)
     run = run or StreamRun(run_dir(spark, name))
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -162,6 +164,7 @@ def drain_tables(
     ``build`` gets one stream per table, each unioned with its own control folder; at the end
     of input a marker row lands on every table so that all watermarks move past the data.
     """
+    keep_state_on_disk(spark)
     run = StreamRun(run_dir(spark, name))
     schemas = {t: table_schema(spark, data_dir, t) for t in tables}
     parts = {t: StreamRun(f"{run.base}/{t}") for t in tables}
