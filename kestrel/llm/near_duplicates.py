@@ -5,12 +5,13 @@ inverse document frequency of its words; frequencies come from all documents, in
 fixed size indexed by word hash (rare words share cells, which leaves them a high weight).
 Improved consistent weighted sampling draws from each weighted set samples that agree between
 two texts with probability equal to their weighted Jaccard similarity. Bands of samples are
-bucket keys; a bucket's texts are compared with its best-connected text, first by their samples,
-then exactly from the whole texts. Classes are the connected components of the links found.
+bucket keys; a bucket's texts are compared first by their samples, then exactly from the whole
+texts. Classes are the connected components of the links found.
 
-Buckets are never expanded into all pairs: up to ``SMALL_BUCKET`` texts each meets each, in
-larger ones every text meets the leader, and texts unlike the leader form new, finer buckets
-with a further band in the key, until none is left.
+In buckets of up to ``SMALL_BUCKET`` texts each meets each. In larger ones every text first meets
+the best-connected one. Most texts of a bucket are then in one class, and need not be compared
+with each other; each text outside that class meets all texts of the bucket, in blocks. So two
+texts that share a bucket are left apart only if they are unlike, however large the bucket is.
 
 Nulls and odd rows: a null text is alone in its class; equal texts (also empty ones) are one
 class; a text of under five words is one shingle; repeated rows and null ids are allowed.
@@ -40,6 +41,8 @@ SMALL_BUCKET = 8
 LEAST_AGREEING = 28
 FREQUENCY_BITS = 16
 BLOCK = 512
+#: Texts of a large bucket whose samples are compared at once with those of as many others.
+BLOCK_TEXTS = 512
 
 
 def _gamma_quantiles(n: int) -> np.ndarray:
@@ -165,26 +168,56 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         _agreeing("samples_a", "samples_b") >= LEAST_AGREEING).select("a", "b")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of texts that share a bucket and whose samples agree often enough."""
-    buckets = sketches.select("key", F.posexplode("bands").alias("band", "bucket"))
-    bands, found = buckets.withColumnRenamed("bucket", "next"), None
-    while True:
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        shared = written(buckets.join(sizes, "bucket"), "near-buckets")
-        small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
-        met = small.select("bucket", F.col("key").alias("a")).join(
-            small.select("bucket", F.col("key").alias("b")), "bucket").where("a < b").select("a", "b")
-        degree = shared.groupBy("key").agg(F.sum("n").alias("degree"))
-        leaders = large.join(degree, "key").groupBy("bucket").agg(F.max_by("key", F.struct("degree", "key")).alias("a"))
-        led = large.join(leaders, "bucket").where("a <> key").select("bucket", "band", "a", F.col("key").alias("b"))
-        alike = written(_alike(met.union(led.select("a", "b")), sketches), "near-candidates")
-        found = alike if found is None else found.union(alike)
-        strays = written(led.join(alike, ["a", "b"], "left_anti").select("bucket", "band", F.col("b").alias("key")), "near-strays")
-        if strays.isEmpty():
-            return found.distinct()
-        buckets = strays.join(bands.withColumnRenamed("band", "further"), "key").where("further > band").select(
-            "key", F.col("further").alias("band"), F.xxhash64("bucket", "next").alias("bucket"))
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in small buckets, and of each text in a large bucket with its best-connected one."""
+    small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
+    met = small.select("bucket", F.col("key").alias("a")).join(
+        small.select("bucket", F.col("key").alias("b")), "bucket").where("a < b").select("a", "b")
+    degree = shared.groupBy("key").agg(F.sum("n").alias("degree"))
+    leaders = large.join(degree, "key").groupBy("bucket").agg(F.max_by("key", F.struct("degree", "key")).alias("a"))
+    return met.union(large.join(leaders, "bucket").where("a <> key").select("a", F.col("key").alias("b")))
+
+
+def _across(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of unlinked texts, one from each of two blocks, whose samples agree often enough."""
+    for batch in blocks:
+        for i in range(batch.num_rows):
+            one, two = (column[i].values for column in batch.columns)
+            drawn = [np.frombuffer(b"".join(x.field("samples").to_pylist()), np.uint32).reshape(-1, SAMPLES) for x in (one, two)]
+            agreeing = np.zeros((len(one), len(two)), np.uint8)
+            for k in range(SAMPLES):
+                agreeing += drawn[0][:, k, None] == drawn[1][None, :, k]
+            a, b = np.nonzero(agreeing >= LEAST_AGREEING)
+            classes = [np.array(x.field("class").to_pylist(), object) for x in (one, two)]
+            apart = classes[0][a] != classes[1][b]
+            a, b = a[apart], b[apart]
+            yield pa.RecordBatch.from_arrays(
+                [one.field("key").take(pa.array(a)), two.field("key").take(pa.array(b)), two.field("class").take(pa.array(b)),
+                 pa.array(agreeing[a, b].astype(np.int32))], names=["a", "b", "class", "agreeing"])
+
+
+def _left_apart(shared: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) in large buckets that may be similar but are not in one class, with b's class.
+
+    The class with most texts of a bucket needs no comparison within itself; all other texts of
+    the bucket are compared with each text there.
+    """
+    large = written(
+        shared.where(F.col("n") > SMALL_BUCKET).join(classes, F.col("key") == F.col("node"), "left").select(
+            "bucket", "key", "n", F.coalesce("component", "key").alias("class")),
+        "near-large")
+    main = large.groupBy("bucket", "class").agg(F.count("*").alias("size")).groupBy("bucket").agg(
+        F.max_by("class", F.struct("size", "class")).alias("main"), F.sum("size").alias("n"), F.max("size").alias("most"))
+    mixed = large.drop("n").join(main.where("most < n"), "bucket").join(sketches.select("key", "samples"), "key")
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    mixed = mixed.select("bucket", blocks.alias("blocks"), F.pmod(F.xxhash64("key"), blocks).alias("block"),
+                         (F.col("class") != F.col("main")).alias("outside"), F.struct("key", "class", "samples").alias("text"))
+    members = written(mixed.groupBy("bucket", "block").agg(F.collect_list("text").alias("two")), "near-members")
+    outside = written(
+        mixed.where("outside").groupBy("bucket", "blocks", "block").agg(F.collect_list("text").alias("one")), "near-outside")
+    met = outside.select("bucket", "one", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return met.join(members, ["bucket", "block"]).select("one", "two").mapInArrow(
+        _across, "a string, b string, class string, agreeing int").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
@@ -213,16 +246,40 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Data
 
 
 def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links (a, b, similarity) between different texts, named by the MD5 of the text."""
+    """Verified links (a, b, similarity) between different texts, named by the MD5 of the text.
+
+    Similar texts that share a bucket are connected by these links, if not always directly.
+    """
     small_batches(docs.sparkSession)
     idf = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs, text_col))
     keyed = docs.select(F.md5(text_col).alias("key"), F.col(text_col).alias("text"))
     sketches = written(_sketches(keyed, idf), "near-sketches")
-    pairs = written(_candidates(sketches), "near-pairs")
-    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
-    possible, _ = split_by_keys(keyed, keyed["key"], needed)
-    texts = written(possible.join(needed, "key", "left_semi").dropDuplicates(["key"]), "near-texts")
-    return written(_similar(pairs, texts, idf, similarity), "near-links")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "near-pairs")
+        needed = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
+        possible, _ = split_by_keys(keyed, keyed["key"], needed)
+        texts = written(possible.join(needed, "key", "left_semi").dropDuplicates(["key"]), "near-texts")
+        return written(_similar(pairs, texts, idf, similarity), "near-links")
+
+    buckets = sketches.select("key", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(buckets.join(sizes, "bucket"), "near-buckets")
+    links = verified(_alike(_first_pairs(shared), sketches))
+    if shared.where(F.col("n") > SMALL_BUCKET).isEmpty():
+        return links
+    apart = written(_left_apart(shared, sketches, connected_components(links)), "near-apart")
+    if apart.isEmpty():
+        return links
+    # One link joins a text to a whole class, so its likeliest member there is tried before the others.
+    likeliest = written(
+        apart.groupBy("a", "class").agg(F.max_by("b", F.struct("agreeing", "b")).alias("b")).select("a", "b"), "near-likeliest")
+    links = links.union(verified(likeliest))
+    classes = connected_components(links)
+    side = lambda x: classes.select(F.col("node").alias(x), F.col("component").alias(f"class_{x}"))
+    rest = apart.select("a", "b").join(likeliest, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
+    rest = rest.where(~F.coalesce(F.col("class_a") == F.col("class_b"), F.lit(False)))
+    return links.union(verified(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
 
 
 def near_duplicate_classes(

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, near_duplicates, reputation, sharding, warc
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import split_by_keys
+from kestrel.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, node string, text_md5 string"
 
@@ -58,6 +60,27 @@ def test_near_duplicates(spark):
     assert near_duplicates.drop_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_copies_inside_a_family_of_similar_texts(spark):
+    rng = random.Random(11)
+    template, texts = prose(rng, 900), []
+    for _ in range(60):
+        own = prose(rng, 40)
+        texts += [f"{template} {own}", f"{template} {changed(rng, own, 16)}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hashes, bounds = word_hashes(pa.array(texts))
+    sets = [dict(zip(*(x.tolist() for x in pair))) for pair in near_duplicates.weighted_shingles(
+        hashes, bounds, near_duplicates.document_frequencies(df, "text"))]
+
+    def similarity(x, y):
+        both = sum(min(x[k], y[k]) for k in x.keys() & y.keys())
+        return both / (sum(x.values()) + sum(y.values()) - both)
+
+    assert min(similarity(sets[i], sets[i + 1]) for i in range(0, 120, 2)) >= 0.8
+    assert max(similarity(sets[i], sets[j]) for i in range(120) for j in range(i) if i // 2 != j // 2) < 0.8
+    classes = {r.id: r.class_id for r in near_duplicates.near_duplicate_classes(df).collect()}
+    assert [i for i in range(120) if classes[i] != i // 2 * 2] == []
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rng = random.Random(2)
     items = [prose(rng, n) for n in (6, 20, 40, 90, 300)]
