@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def test_near_copies_inside_a_family_of_similar_texts(spark):
     assert [i for i in range(120) if classes[i] != i // 2 * 2] == []
 
 
+def test_texts_that_share_only_a_large_bucket_all_meet(spark):
+    samples = np.random.default_rng(3).integers(0, 1 << 32, (10, near_duplicates.SAMPLES), dtype=np.uint32)
+    sketches = spark.createDataFrame(
+        [(f"{i:02}", bytearray(samples[i // 2].tobytes()), [7]) for i in range(20)], "key string, samples binary, bands array<long>")
+    shared = sketches.select(F.lit(7).alias("bucket"), "key", F.lit(20).alias("n"))
+    unlinked = spark.createDataFrame([], "node string, component string")
+    met = {tuple(sorted((r.a, r.b))) for r in near_duplicates._left_apart(shared, sketches, unlinked).collect()}
+    assert met == {(f"{i:02}", f"{i + 1:02}") for i in range(0, 20, 2)}
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rng = random.Random(2)
     items = [prose(rng, n) for n in (6, 20, 40, 90, 300)]
