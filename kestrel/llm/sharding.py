@@ -1,12 +1,13 @@
 """Extendible hashing: a directory of hash prefixes whose buckets all fit a byte limit.
 
-A record's bucket is a prefix of its key's 64-bit hash. A bucket over the limit splits on the
-next bit; others stay whole, so shards differ in depth and none is rewritten when its neighbour
-splits. The directory follows from byte counts per prefix, which are summed before they are
-shuffled; records themselves are never grouped.
+A record's bucket is a prefix of its key's 64-bit hash, followed by that of its text. A bucket
+over the limit splits on the next bit; others stay whole, so shards differ in depth and none is
+rewritten when its neighbour splits. The directory follows from byte counts per prefix, which are
+summed before they are shuffled; records themselves are never grouped.
 
-Records that share one hash can't be told apart by further bits: a bucket of one such key, or of
-one record over the limit, is final and marked ``oversized``. Null keys hash like any other value.
+Records that repeat a key are split by their texts. Only copies of one record can't be told
+apart: a bucket of these, or of one record over the limit, is final and marked ``oversized``.
+Null keys hash like any other value.
 A null text has no bytes.
 """
 
@@ -22,23 +23,24 @@ HASH_BITS = 64
 STEP_BITS = 8
 
 
-def _prefix(hashed: Column | str, bits: Column | int) -> Column:
-    """The first ``bits`` bits of a hash, as text: the bucket's path in the directory."""
-    digits = F.lpad(F.bin(hashed), HASH_BITS, "0")
-    return F.substring(digits, F.lit(1), F.lit(bits) if isinstance(bits, int) else bits)
+def _prefix(bits: int) -> Column:
+    """The first ``bits`` bits of a record's two hashes, as text: the bucket's path in the directory."""
+    digits = [F.lpad(F.bin(c), HASH_BITS, "0") for c in ("hash", "text_hash")]
+    return F.substring(F.concat(*digits) if bits > HASH_BITS else digits[0], 1, bits)
 
 
 def directory(cells: DataFrame, limit: int) -> DataFrame:
     """Buckets of the final directory: (shard, depth, bytes, oversized).
 
-    ``cells`` has (hash, bytes) per distinct hash. Only buckets over the limit are looked at again,
-    eight bits deeper each time.
+    ``cells`` has (hash, text_hash, bytes) per distinct pair of hashes. Only buckets over
+    the limit are looked at again, eight bits deeper each time.
     """
     open_, depth, found = cells, 0, None
+    both = F.struct("hash", "text_hash")
     while True:
-        deepest = min(depth + STEP_BITS, HASH_BITS)
-        fine = open_.groupBy(_prefix("hash", deepest).alias("cell")).agg(
-            F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+        deepest = min(depth + STEP_BITS, 2 * HASH_BITS)
+        fine = open_.groupBy(_prefix(deepest).alias("cell")).agg(
+            F.sum("bytes").alias("bytes"), F.min(both).alias("low"), F.max(both).alias("high"))
         levels = fine.select("*", F.explode(F.sequence(F.lit(depth), F.lit(deepest))).alias("depth")).groupBy(
             F.expr("substring(cell, 1, depth)").alias("shard"), "depth"
         ).agg(F.sum("bytes").alias("bytes"), (F.min("low") == F.max("high")).alias("single"))
@@ -54,7 +56,7 @@ def directory(cells: DataFrame, limit: int) -> DataFrame:
         split = levels.where((F.col("depth") == deepest) & ~F.col("final")).select(F.col("shard").alias("cell"))
         if split.isEmpty():
             return found
-        open_ = open_.join(split, _prefix("hash", deepest) == F.col("cell"), "left_semi")
+        open_ = open_.join(split, _prefix(deepest) == F.col("cell"), "left_semi")
         depth = deepest
 
 
@@ -64,9 +66,9 @@ def assign_shards(
     """Return (key, bytes, shard, depth) per record, and the directory of all shards."""
     rows = docs.select(
         F.col(key_col).alias("key"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
-        F.xxhash64(F.col(key_col)).alias("hash"))
-    cells = written(rows.groupBy("hash").agg(F.sum("bytes").alias("bytes")), "shard-hashes")
+        F.xxhash64(F.col(key_col)).alias("hash"), F.xxhash64(F.col(text_col)).alias("text_hash"))
+    cells = written(rows.groupBy("hash", "text_hash").agg(F.sum("bytes").alias("bytes")), "shard-hashes")
     shards = written(directory(cells, limit), "shard-directory")
-    depths = [r[0] for r in shards.select("depth").distinct().collect()]  # at most 65
-    placed = rows.withColumn("shard", F.explode(F.array(*[_prefix("hash", d) for d in depths]))) if depths else rows.withColumn("shard", F.lit(""))
+    depths = [r[0] for r in shards.select("depth").distinct().collect()]  # at most 129
+    placed = rows.withColumn("shard", F.explode(F.array(*[_prefix(d) for d in depths]))) if depths else rows.withColumn("shard", F.lit(""))
     return placed.join(shards.select("shard", "depth"), "shard").select("key", "bytes", "shard", "depth"), shards

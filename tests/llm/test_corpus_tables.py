@@ -124,6 +124,14 @@ def test_shards_fit_their_limit(spark):
     assert sharding.assign_shards(df.limit(0))[0].count() == 0
 
 
+def test_records_of_one_key_are_split_by_their_texts(spark):
+    df = spark.createDataFrame([(None if i % 2 else 7, f"{i:0100}") for i in range(200)], "doc_id long, text string")
+    placed, shards = sharding.assign_shards(df, limit=5000)
+    assert placed.count() == 200
+    assert all(r.bytes <= 5000 and not r.oversized for r in shards.collect())
+    assert max(r.bytes for r in placed.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()) <= 5000
+
+
 def test_addresses_and_rules(spark):
     # addresses made up for the test
     urls = ["HTTP://A.Example.NET/en/1?x", "http://example.net", "https://b.net/en/", "x://myexample.net/en/1#f", None, "no address", "http://c.org/fr/2", "http://d.com?u=://e.net/"]
