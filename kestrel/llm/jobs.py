@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, maxent, packing, quality, reputation, sharding, warc, wordpiece
 from kestrel.llm import near_duplicates as near
+from kestrel.llm.pivot_search import nearest_vectors
 from kestrel.llm.toxicity import ToxicityModel, pick_labels
 from kestrel.sources.tables import read_table
 
@@ -111,3 +112,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of near-identical texts it belongs to (named by its least id)."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return near.near_duplicate_classes(docs).select(F.col("id").alias("doc_id"), "class_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product with every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0).withColumnRenamed("id", "vec_id")
