@@ -8,10 +8,12 @@ two texts with probability equal to their weighted Jaccard similarity. Bands of
 bucket keys; a bucket's texts are compared first by their samples, then exactly from the whole
 texts. Classes are the connected components of the links found.
 
-In buckets of up to ``SMALL_BUCKET`` texts each meets each. In larger ones every text first meets
-the best-connected one. Most texts of a bucket are then in one class, and need not be compared
-with each other; each text outside that class meets all texts of the bucket, in blocks. So two
-texts that share a bucket are left apart only if they are unlike, however large the bucket is.
+In buckets of up to ``SMALL_BUCKET`` texts each meets each. In a larger one all texts meet only its
+leader, the best-connected one. Where some are unlike their leader, they are a family that shares a
+template, and new buckets are made of what tells its texts apart: samples of the shingles that only the
+text or only its leader has. So the number of pairs grows with the texts, not with their square. Texts
+whose new buckets are large have a template of their own, and go through the same again, up to
+``LEVELS`` times in all.
 
 Nulls and odd rows: a null text is alone in its class; equal texts (also empty ones) are one
 class; a text of under five words is one shingle; repeated rows and null ids are allowed.
@@ -41,8 +43,9 @@ SMALL_BUCKET = 8
 LEAST_AGREEING = 28
 FREQUENCY_BITS = 16
 BLOCK = 512
-#: Texts of a large bucket whose samples are compared at once with those of as many others.
-BLOCK_TEXTS = 512
+#: Samples of what tells a text from its leader.
+DIFFERENCES = 32
+LEVELS = 3
 
 
 def _gamma_quantiles(n: int) -> np.ndarray:
@@ -168,81 +171,62 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         _agreeing("samples_a", "samples_b") >= LEAST_AGREEING).select("a", "b")
 
 
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts in small buckets, and of each text in a large bucket with its best-connected one."""
+def _pairs(shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b, led) to compare: of texts in small buckets, and of texts in large ones with their leaders.
+
+    Each text of a large bucket is compared with one leader in any case (``led``), that of its largest
+    bucket; other pairs only if their samples agree.
+    """
     small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
     met = small.select("bucket", F.col("key").alias("a")).join(
         small.select("bucket", F.col("key").alias("b")), "bucket").where("a < b").select("a", "b")
     degree = shared.groupBy("key").agg(F.sum("n").alias("degree"))
     leaders = large.join(degree, "key").groupBy("bucket").agg(F.max_by("key", F.struct("degree", "key")).alias("a"))
-    return met.union(large.join(leaders, "bucket").where("a <> key").select("a", F.col("key").alias("b")))
-
-
-def _across(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of unlinked texts, one from each of two blocks, whose samples agree often enough."""
-    for batch in blocks:
-        for i in range(batch.num_rows):
-            one, two = (column[i].values for column in batch.columns)
-            drawn = [np.frombuffer(b"".join(x.field("samples").to_pylist()), np.uint32).reshape(-1, SAMPLES) for x in (one, two)]
-            agreeing = np.zeros((len(one), len(two)), np.uint8)
-            for k in range(SAMPLES):
-                agreeing += drawn[0][:, k, None] == drawn[1][None, :, k]
-            a, b = np.nonzero(agreeing >= LEAST_AGREEING)
-            classes = [np.array(x.field("class").to_pylist(), object) for x in (one, two)]
-            apart = classes[0][a] != classes[1][b]
-            a, b = a[apart], b[apart]
-            yield pa.RecordBatch.from_arrays(
-                [one.field("key").take(pa.array(a)), two.field("key").take(pa.array(b)), two.field("class").take(pa.array(b)),
-                 pa.array(agreeing[a, b].astype(np.int32))], names=["a", "b", "class", "agreeing"])
-
-
-def _left_apart(shared: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) in large buckets that may be similar but are not in one class, with b's class.
-
-    The class with most texts of a bucket needs no comparison within itself; all other texts of
-    the bucket are compared with each text there.
-    """
-    large = written(
-        shared.where(F.col("n") > SMALL_BUCKET).join(classes, F.col("key") == F.col("node"), "left").select(
-            "bucket", "key", "n", F.coalesce("component", "key").alias("class")),
-        "near-large")
-    main = large.groupBy("bucket", "class").agg(F.count("*").alias("size")).groupBy("bucket").agg(
-        F.max_by("class", F.struct("size", "class")).alias("main"), F.sum("size").alias("n"), F.max("size").alias("most"))
-    mixed = large.drop("n").join(main.where("most < n"), "bucket").join(sketches.select("key", "samples"), "key")
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
-    mixed = mixed.select("bucket", blocks.alias("blocks"), F.pmod(F.xxhash64("key"), blocks).alias("block"),
-                         (F.col("class") != F.col("main")).alias("outside"), F.struct("key", "class", "samples").alias("text"))
-    members = written(mixed.groupBy("bucket", "block").agg(F.collect_list("text").alias("two")), "near-members")
-    outside = written(
-        mixed.where("outside").groupBy("bucket", "blocks", "block").agg(F.collect_list("text").alias("one")), "near-outside")
-    met = outside.select("bucket", "one", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return met.join(members, ["bucket", "block"]).select("one", "two").mapInArrow(
-        _across, "a string, b string, class string, agreeing int").distinct()
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
-    """Pairs whose exact weighted Jaccard similarity reaches the bound, with it."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = written(
+        large.join(leaders, "bucket").where("a <> key").groupBy("a", F.col("key").alias("b")).agg(F.max("n").alias("n")), "near-members")
+    led = members.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+    others = met.union(members.select("a", "b")).join(led, ["a", "b"], "left_anti")
+    return _alike(others, sketches).withColumn("led", F.lit(False)).union(led.withColumn("led", F.lit(True)))
+
+
+def _differences(leader: tuple[np.ndarray, np.ndarray], own: tuple[np.ndarray, np.ndarray], in_leader: np.ndarray, in_own: np.ndarray) -> list[int]:
+    """Bucket keys sampled from the shingles that only one of two texts has, given the places of those that both have."""
+    marks, weights = [], []
+    for (all_marks, all_weights), both, turned in ((own, in_own, 0), (leader, in_leader, 0xFFFFFFFFFFFFFFFF)):
+        only = np.ones(len(all_marks), bool)
+        only[both] = False
+        marks.append(all_marks[only] ^ np.uint64(turned))
+        weights.append(all_weights[only])
+    marks, weights = np.concatenate(marks), np.concatenate(weights)
+    if not len(marks):
+        return []
+    samples = weighted_samples(marks, weights)[:DIFFERENCES].astype(np.uint64)
+    return mix(samples | (np.arange(1, len(samples) + 1, dtype=np.uint64) << np.uint64(32))).view(np.int64).tolist()
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
+    """Exact weighted Jaccard similarity of the pairs that reach the bound and of all led ones, these with the keys of their differences."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, None
-        for batch in slices(batches, 3):
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            hashes, bounds = word_hashes(batch.column(3))
-            scores = np.zeros(len(a))
-            for i, (marks, weights) in enumerate(weighted_shingles(hashes, bounds, idf.value)):
+        for batch in slices(batches, 4):
+            a, led = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            hashes, bounds = word_hashes(batch.column(4))
+            scores, keys = np.zeros(len(a)), []
+            for i, own in enumerate(weighted_shingles(hashes, bounds, idf.value)):
                 if a[i] != last:
-                    last, leader = a[i], next(weighted_shingles(*word_hashes(batch.column(2).slice(i, 1)), idf.value))
-                _, x, y = np.intersect1d(leader[0], marks, assume_unique=True, return_indices=True)
-                both = np.minimum(leader[1][x], weights[y]).sum(dtype=np.float64)
-                scores[i] = both / (leader[1].sum(dtype=np.float64) + weights.sum(dtype=np.float64) - both)
-            kept = np.flatnonzero(scores >= similarity)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(kept)), batch.column(1).take(pa.array(kept)), pa.array(scores[kept])],
-                names=["a", "b", "similarity"])
+                    last, leader = a[i], next(weighted_shingles(*word_hashes(batch.column(3).slice(i, 1)), idf.value))
+                _, x, y = np.intersect1d(leader[0], own[0], assume_unique=True, return_indices=True)
+                both = np.minimum(leader[1][x], own[1][y]).sum(dtype=np.float64)
+                scores[i] = both / (leader[1].sum(dtype=np.float64) + own[1].sum(dtype=np.float64) - both)
+                keys.append(_differences(leader, own, x, y) if led[i] else None)
+            out = pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(scores), pa.array(keys, pa.list_(pa.int64()))], names=["a", "b", "similarity", "differences"])
+            yield out.filter(pa.array((scores >= similarity) | np.array(led)))
 
     side = lambda x: texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
-        verify, "a string, b string, similarity double")
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "led", "text_a", "text_b").mapInArrow(
+        compare, "a string, b string, similarity double, differences array<long>")
 
 
 def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -254,32 +238,22 @@ def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: fl
     idf = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs, text_col))
     keyed = docs.select(F.md5(text_col).alias("key"), F.col(text_col).alias("text"))
     sketches = written(_sketches(keyed, idf), "near-sketches")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "near-pairs")
+    buckets, links = sketches.select("key", F.explode("bands").alias("bucket")), None
+    for _ in range(LEVELS):
+        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        pairs = written(_pairs(written(buckets.join(sizes, "bucket"), "near-buckets"), sketches), "near-pairs")
         needed = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
         possible, _ = split_by_keys(keyed, keyed["key"], needed)
         texts = written(possible.join(needed, "key", "left_semi").dropDuplicates(["key"]), "near-texts")
-        return written(_similar(pairs, texts, idf, similarity), "near-links")
-
-    buckets = sketches.select("key", F.explode("bands").alias("bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(buckets.join(sizes, "bucket"), "near-buckets")
-    links = verified(_alike(_first_pairs(shared), sketches))
-    if shared.where(F.col("n") > SMALL_BUCKET).isEmpty():
-        return links
-    apart = written(_left_apart(shared, sketches, connected_components(links)), "near-apart")
-    if apart.isEmpty():
-        return links
-    # One link joins a text to a whole class, so its likeliest member there is tried before the others.
-    likeliest = written(
-        apart.groupBy("a", "class").agg(F.max_by("b", F.struct("agreeing", "b")).alias("b")).select("a", "b"), "near-likeliest")
-    links = links.union(verified(likeliest))
-    classes = connected_components(links)
-    side = lambda x: classes.select(F.col("node").alias(x), F.col("component").alias(f"class_{x}"))
-    rest = apart.select("a", "b").join(likeliest, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
-    rest = rest.where(~F.coalesce(F.col("class_a") == F.col("class_b"), F.lit(False)))
-    return links.union(verified(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+        compared = written(_compared(pairs, texts, idf, similarity), "near-links")
+        found = compared.where(F.col("similarity") >= similarity).select("a", "b", "similarity")
+        links = found if links is None else links.union(found)
+        led = compared.where("differences IS NOT NULL")
+        mixed = led.where(F.col("similarity") < similarity).select("a").distinct()
+        buckets = written(led.join(mixed, "a", "left_semi").select(F.col("b").alias("key"), F.explode("differences").alias("bucket")), "near-differences")
+        if buckets.isEmpty():
+            break
+    return links
 
 
 def near_duplicate_classes(

@@ -82,14 +82,40 @@ def test_near_copies_inside_a_family_of_similar_texts(spark):
     assert [i for i in range(120) if classes[i] != i // 2 * 2] == []
 
 
-def test_texts_that_share_only_a_large_bucket_all_meet(spark):
-    samples = np.random.default_rng(3).integers(0, 1 << 32, (10, near_duplicates.SAMPLES), dtype=np.uint32)
-    sketches = spark.createDataFrame(
-        [(f"{i:02}", bytearray(samples[i // 2].tobytes()), [7]) for i in range(20)], "key string, samples binary, bands array<long>")
-    shared = sketches.select(F.lit(7).alias("bucket"), "key", F.lit(20).alias("n"))
-    unlinked = spark.createDataFrame([], "node string, component string")
-    met = {tuple(sorted((r.a, r.b))) for r in near_duplicates._left_apart(shared, sketches, unlinked).collect()}
-    assert met == {(f"{i:02}", f"{i + 1:02}") for i in range(0, 20, 2)}
+def similarities(df, texts):
+    hashes, bounds = word_hashes(pa.array(texts))
+    sets = [dict(zip(*(x.tolist() for x in pair))) for pair in near_duplicates.weighted_shingles(
+        hashes, bounds, near_duplicates.document_frequencies(df, "text"))]
+    total = [sum(x.values()) for x in sets]
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            both = sum(min(x[k], y[k]) for k in x.keys() & y.keys())
+            yield j, i, both / (total[i] + total[j] - both)
+
+
+def test_links_and_compared_pairs_of_growing_families(spark, monkeypatch):
+    """All texts share a template and are just unlike; some also share more with one other text."""
+    counts, compare = [], near_duplicates._compared
+
+    def counted(pairs, *others):
+        counts[-1] += pairs.count()
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    for size in (150, 300):
+        rng = random.Random(size)
+        template, texts = prose(rng, 400), []
+        for i in range(size):
+            own = prose(rng, 55)
+            texts.append(f"{template} {own}")
+            if i % 5 == 0:
+                texts.append(f"{template} {changed(rng, own, rng.randrange(2, 16))}")
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        alike = [(i, j) for i, j, s in similarities(df, texts) if s >= 0.8]
+        counts.append(0)
+        classes = {r.id: r.class_id for r in near_duplicates.near_duplicate_classes(df).collect()}
+        assert size / 10 < len(alike) < size and sum(classes[i] == classes[j] for i, j in alike) >= 0.9 * len(alike)
+    assert counts[1] < 2.6 * counts[0]
 
 
 def test_benchmark_items_inside_long_documents(spark):
