@@ -10,8 +10,8 @@ texts. Classes are the connected components of the links found.
 
 In buckets of up to ``SMALL_BUCKET`` texts each meets each. In a larger one all texts meet only its
 leader, the best-connected one. Where some are unlike their leader, they are a family that shares a
-template, and new buckets are made of what tells its texts apart: samples of the shingles that only the
-text or only its leader has. So the number of pairs grows with the texts, not with their square. Texts
+template, and new buckets are made of what tells its texts apart: samples of the shingles that a text
+has and its leader lacks. So the number of pairs grows with the texts, not with their square. Texts
 whose new buckets are large have a template of their own, and go through the same again, up to
 ``LEVELS`` times in all.
 
@@ -44,7 +44,7 @@ LEAST_AGREEING = 28
 FREQUENCY_BITS = 16
 BLOCK = 512
 #: Samples of what tells a text from its leader.
-DIFFERENCES = 32
+DIFFERENCES = 24
 LEVELS = 3
 
 
@@ -190,14 +190,16 @@ def _pairs(shared: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _differences(leader: tuple[np.ndarray, np.ndarray], own: tuple[np.ndarray, np.ndarray], in_leader: np.ndarray, in_own: np.ndarray) -> list[int]:
-    """Bucket keys sampled from the shingles that only one of two texts has, given the places of those that both have."""
-    marks, weights = [], []
-    for (all_marks, all_weights), both, turned in ((own, in_own, 0), (leader, in_leader, 0xFFFFFFFFFFFFFFFF)):
-        only = np.ones(len(all_marks), bool)
-        only[both] = False
-        marks.append(all_marks[only] ^ np.uint64(turned))
-        weights.append(all_weights[only])
-    marks, weights = np.concatenate(marks), np.concatenate(weights)
+    """Bucket keys sampled from what a text has and its leader lacks, given the places of the shingles that both have.
+
+    What the leader lacks is the text's own. What the text lacks is mostly the leader's own, which says
+    nothing of the text: that is sampled only if the text is little more than a part of its leader.
+    """
+    only = [np.ones(len(x[0]), bool) for x in (own, leader)]
+    only[0][in_own] = only[1][in_leader] = False
+    (marks, weights), (lacking, lacking_weights) = ((x[0][keep], x[1][keep]) for x, keep in zip((own, leader), only))
+    if 4 * weights.sum() < lacking_weights.sum():
+        marks, weights = ~lacking, lacking_weights
     if not len(marks):
         return []
     samples = weighted_samples(marks, weights)[:DIFFERENCES].astype(np.uint64)
@@ -239,7 +241,7 @@ def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: fl
     keyed = docs.select(F.md5(text_col).alias("key"), F.col(text_col).alias("text"))
     sketches = written(_sketches(keyed, idf), "near-sketches")
     buckets, links = sketches.select("key", F.explode("bands").alias("bucket")), None
-    for _ in range(LEVELS):
+    for level in range(LEVELS):
         sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
         pairs = written(_pairs(written(buckets.join(sizes, "bucket"), "near-buckets"), sketches), "near-pairs")
         needed = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
@@ -248,6 +250,8 @@ def near_duplicate_links(docs: DataFrame, text_col: str = "text", similarity: fl
         compared = written(_compared(pairs, texts, idf, similarity), "near-links")
         found = compared.where(F.col("similarity") >= similarity).select("a", "b", "similarity")
         links = found if links is None else links.union(found)
+        if level == LEVELS - 1:
+            break
         led = compared.where("differences IS NOT NULL")
         mixed = led.where(F.col("similarity") < similarity).select("a").distinct()
         buckets = written(led.join(mixed, "a", "left_semi").select(F.col("b").alias("key"), F.explode("differences").alias("bucket")), "near-differences")
