@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import patterns as P
 from kestrel.operators import stateful as S
+from kestrel.streaming.amended import amended_hours
 from kestrel.sources.tables import add_position, read_table, read_with_position, table_path
 
 APP_COLS = ["user_id", "order_id", "event_type", "ip_address", "channel", "status", "ts"]
 
+PAY_WITHIN_MS = 900_000
+
 # Rules of consecutive actions, each in force from its start (epoch ms, UTC) until the next.
 ACTION_RULES = [
     ("login_success", "create", 1633046400000),  # 2021-10-01T00:00:00Z
@@ -195,10 +198,14 @@ SELECT * FROM o WHERE (ts >= 1634256000000 AND prev_action = 'create' AND action
 
 def order_pay_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each created order with its first payment within 15 minutes, or else a timeout."""
-    app = _app(spark, data_dir).where(F.col("order_id").isNotNull())
+    return _paid_or_timeout(read_table(spark, data_dir, "app_events", APP_COLS))
+
+
+def _paid_or_timeout(events: DataFrame) -> DataFrame:
+    app = events.distinct().where(F.col("order_id").isNotNull())
     creates = app.where(F.col("event_type") == "create")
     pays = app.where(F.col("event_type") == "pay")
-    r = P.next_event_within(creates, pays, "order_id", "ts", 900_000, carry=["user_id"])
+    r = P.next_event_within(creates, pays, "order_id", "ts", PAY_WITHIN_MS, carry=["user_id"])
     return r.select("order_id", "user_id", F.col("start_ts").alias("create_ts"),
                     F.col("follow_ts").alias("pay_ts"), "status")
 
@@ -253,7 +260,11 @@ WHERE p.event_type = 'pay' AND g.event_type = 'gateway_pay'
 
 def payment_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """App payments paired with provider callbacks within 5 s, or reported as missing a side."""
-    app = _app(spark, data_dir).where(F.col("order_id").isNotNull()).withColumnRenamed("pos", "rid")
+    return _reconciled(read_table(spark, data_dir, "app_events", APP_COLS))
+
+
+def _reconciled(events: DataFrame) -> DataFrame:
+    app = events.distinct().where(F.col("order_id").isNotNull()).withColumn("rid", F.struct(*APP_COLS))
     pays = app.where(F.col("event_type") == "pay")
     gw = app.where(F.col("event_type") == "gateway_pay")
     return P.reconcile(pays, gw, "order_id", 5_000)
@@ -398,39 +409,14 @@ def order_click_interval_join_streaming(spark: SparkSession, data_dir: str) -> D
 
 
 def payment_reconcile_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment reconciliation as a streaming full outer join within 5 s: matched pairs as they
-    meet, and each side's unmatched rows once the watermark passes their 5 s bound."""
-    from kestrel.streaming.runner import drain
-
-    def build(s):
-        s = s.where(F.col("order_id").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
-        s = s.withWatermark("event_time", APP_LATENESS).dropDuplicatesWithinWatermark(APP_COLS)
-        app = s.where(F.col("event_type") == "pay").select(
-            F.col("order_id").alias("a_order"), F.col("ts").alias("app_ts"), F.col("event_time").alias("a_time"))
-        gw = s.where(F.col("event_type") == "gateway_pay").select(
-            F.col("order_id").alias("g_order"), F.col("ts").alias("gateway_ts"), F.col("event_time").alias("g_time"))
-        cond = (
-            (F.col("a_order") == F.col("g_order"))
-            & (F.col("g_time") >= F.col("a_time") - F.expr("INTERVAL 5 SECONDS"))
-            & (F.col("g_time") <= F.col("a_time") + F.expr("INTERVAL 5 SECONDS"))
-        )
-        j = app.join(gw, cond, "full_outer")
-        status = (F.when(F.col("app_ts").isNull(), F.lit("missing_app"))
-                  .when(F.col("gateway_ts").isNull(), F.lit("missing_gateway")).otherwise(F.lit("matched")))
-        return j.select(F.coalesce("a_order", "g_order").alias("order_id"), "app_ts", "gateway_ts", status.alias("status"))
-
-    return drain(spark, "payment_reconcile", data_dir, "app_events", build)
+    """Payment reconciliation as a stream: a late payment or callback amends what was reported as missing."""
+    return amended_hours(spark, "payment_reconcile", data_dir, "app_events", APP_COLS, _reconciled,
+                         F.coalesce("app_ts", "gateway_ts"), before_ms=5_000, after_ms=5_000)
 
 
 def order_pay_timeout_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment timeouts as a stream: per-order state, timeouts emitted as event time passes."""
-    from kestrel.streaming.patterns import pay_timeout_stream
-
-    def build(s):
-        s = s.where(F.col("order_id").isNotNull() & F.col("event_type").isin("create", "pay"))
-        return pay_timeout_stream(s)
-
-    return _app_stream_job(spark, data_dir, "order_pay_timeout", build)
+    """Payment timeouts as a stream: a timeout is reported once 15 minutes have passed; a late payment amends it."""
+    return amended_hours(spark, "order_pay_timeout", data_dir, "app_events", APP_COLS, _paid_or_timeout, F.col("create_ts"), after_ms=PAY_WITHIN_MS)
 
 
 def running_top_viewer_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
