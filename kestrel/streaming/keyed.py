@@ -38,6 +38,26 @@ def running_count_stream(clicks: DataFrame) -> DataFrame:
     )
 
 
+def user_path_stream(clicks: DataFrame) -> DataFrame:
+    """``log_offset, file_no, user, url, n, prev_url``: each click's number and the url before it, per user.
+
+    Clicks are in order of ``file_no``, then ``log_offset``. State holds a user's count and last url.
+    """
+
+    def step(key, pdfs, state: GroupState):
+        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["file_no", "log_offset"])
+        n, last = state.get if state.exists else (0, None)
+        urls = [None if pd.isna(u) else u for u in rows["url"]]
+        rows["n"] = range(n + 1, n + 1 + len(rows))
+        rows["prev_url"] = [last, *urls[:-1]]
+        state.update((n + len(rows), urls[-1]))
+        yield rows[["log_offset", "file_no", "user", "url", "n", "prev_url"]]
+
+    return clicks.groupBy("user").applyInPandasWithState(
+        step, "log_offset long, file_no long, user string, url string, n long, prev_url string", "n long, url string", "append",
+        GroupStateTimeout.NoTimeout)
+
+
 def running_max_first_stream(clicks: DataFrame) -> DataFrame:
     """``pos, user, url, max_ts``: running maximum of ts, url of the user's first row."""
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "user_info", "sku_info", "sku_price_modify_detail", "order_info", "order_detail", "delivery_info",
-    "user_login_detail", "friendship_info", "favor_info", "click_events", "app_events", "row_changes",
+    "user_login_detail", "friendship_info", "favor_info", "click_events", "app_events", "row_changes", "click_feed",
     "documents",
 ]
 
