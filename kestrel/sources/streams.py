@@ -21,13 +21,13 @@ def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
 
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, max_files_per_trigger: int = 1,
-    batch_bytes: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream of its files in arrival order.
 
     A folder of part files is read as is; a single file is read through its folder with a
     file-name filter, since a file stream source watches folders. A micro-batch holds
-    ``max_files_per_trigger`` files, or with ``batch_bytes`` (such as "1g") as many as come to that size.
+    ``max_files_per_trigger`` files, or with ``batch_bytes`` as many as come to that size.
     """
     path = table_path(data_dir, name)
     schema = schema or table_schema(spark, data_dir, name)

@@ -48,7 +48,7 @@ JOBS = [(clicks, n) for n in (
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_late_rows_amend_results(spark, log, monkeypatch, module, name):
     amended = module.amended_hours
-    monkeypatch.setattr(module, "amended_hours", lambda *a, **b: amended(*a, **b, batch_bytes="1"))  # one file in each micro-batch
+    monkeypatch.setattr(module, "amended_hours", lambda *a, **b: amended(*a, **b, batch_bytes=1))  # one file in each micro-batch
     batch = getattr(module, name)(spark, log)
     streamed = getattr(module, f"{name}_streaming")(spark, log).select(*batch.columns)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
