@@ -102,54 +102,3 @@ def rule_pairs_stream(events: DataFrame, rules: DataFrame) -> DataFrame:
 
     return _ordered_scan(with_rule, step, (None,), "last string",
                          "user_id string, ts long, prev_action string, action string")
-
-
-def pay_timeout_stream(events: DataFrame, within_ms: int = 900_000) -> DataFrame:
-    """``order_id, user_id, create_ts, pay_ts, status`` per created order, as a stream.
-
-    Per order the state holds creates not yet decided and the payment times that may still
-    decide them. A create is decided as 'paid' once its first payment at or after it is behind
-    the watermark (every earlier payment has then arrived) and less than ``within_ms`` after
-    it, and as 'timeout' once the watermark passes ``create + within_ms`` without one. A payment
-    that arrives before its order is kept until the watermark passes it. An
-    event-time timeout wakes the order when no new events arrive.
-    """
-
-    def fn(key, pdfs, state: GroupState):
-        if state.exists:
-            creates, pays = state.get
-            creates = [c.asDict() if hasattr(c, "asDict") else dict(c) for c in (creates or [])]
-            pays = list(pays or [])
-        else:
-            creates, pays = [], []
-        for pdf in pdfs:
-            for r in pdf.to_dict("records"):
-                if r["event_type"] == "create":
-                    creates.append({"ts": int(r["ts"]), "user_id": r["user_id"]})
-                elif r["event_type"] == "pay":
-                    pays.append(int(r["ts"]))
-        wm = state.getCurrentWatermarkMs()
-        pays.sort()
-        out, open_creates = [], []
-        for c in sorted(creates, key=lambda c: c["ts"]):
-            first = next((p for p in pays if p >= c["ts"]), None)
-            if first is not None and first < wm and first - c["ts"] < within_ms:
-                out.append((key[0], c["user_id"], c["ts"], first, "paid"))
-            elif c["ts"] + within_ms <= wm:
-                out.append((key[0], c["user_id"], c["ts"], None, "timeout"))
-            else:
-                open_creates.append(c)
-        oldest = min([wm, *(c["ts"] for c in open_creates)])
-        pays = [p for p in pays if p >= oldest]
-        if open_creates or pays:
-            state.update((open_creates, pays))
-            state.setTimeoutTimestamp(max(oldest + within_ms if open_creates else pays[-1] + 1, wm + 1))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=["order_id", "user_id", "create_ts", "pay_ts", "status"])
-
-    return events.groupBy("order_id").applyInPandasWithState(
-        fn, "order_id string, user_id string, create_ts long, pay_ts long, status string",
-        "creates array<struct<ts: long, user_id: string>>, pays array<long>", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
