@@ -33,9 +33,11 @@ def log(spark, tmp_path_factory):
     ])
     order = lambda name, kind, ms: ("u", name, kind, None, None, None, START + ms)
     land(spark, folder, "app_events", APP, [
-        [order("a", "create", 0), order("b", "create", HOUR - 1_000), order("c", "pay", HOUR - 2_000), order("d", "create", 50)],
+        [order("a", "create", 0), order("b", "create", HOUR - 1_000), order("c", "pay", HOUR - 2_000), order("d", "create", 50),
+         order("e", "gateway_pay", 2 * HOUR + 1_000)],
         [order("z", "create", 40 * HOUR), order("d", "pay", 900_050)],
-        [order("a", "pay", 60_000), order("b", "pay", HOUR + 5), order("c", "gateway_pay", HOUR + 2_000), order("a", "gateway_pay", 66_000), order("a", "pay", 60_000)],
+        [order("a", "pay", 60_000), order("b", "pay", HOUR + 5), order("c", "gateway_pay", HOUR + 2_000), order("a", "gateway_pay", 66_000), order("a", "pay", 60_000),
+         order("e", "pay", 2 * HOUR - 1_000)],
     ])
     return str(folder)
 
