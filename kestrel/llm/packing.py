@@ -4,7 +4,8 @@ Documents become token ids with an end mark; only those longer than a sequence a
 then packed best-fit decreasing within partitions of bounded size. Dual feasible functions give a
 lower bound on the sequences each partition needs: one that meets its bound is certified and done.
 From the others, sequences that are full stay and those with gaps give their pieces back; these
-are dealt anew over fewer partitions and packed again, until all are certified or one is left.
+are dealt anew over fewer partitions and packed again, until all are certified, one partition is
+left or a round saves no sequence.
 
 Null and empty texts are one end mark. Repeated rows are packed like any others.
 """
@@ -37,13 +38,17 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts with letters beyond these go through the tokenizer itself.
 UNUSUAL = regex.compile(r"[^\x00-\u017f]")
+#: White space that the split pattern would need too much memory for.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
 
 
 class Encoder:
     """Token ids as the tokenizer file defines them.
 
     ``tiktoken`` gives the same ids from the same vocabulary in a quarter of the time for texts in
-    Latin letters, where both split alike; all other texts are encoded by ``tokenizers``.
+    Latin letters, where both split alike; all other texts are encoded by ``tokenizers``. Very long
+    white space is one part of the split, but for a last character before a word, so it is encoded
+    apart from the text around it.
     """
 
     def __init__(self, path: str):
@@ -53,6 +58,7 @@ class Encoder:
         letters, special = byte_letters(), {t["id"] for t in tokenizer["added_tokens"]}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in tokenizer["model"]["vocab"].items() if i not in special}
         self.quick = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def full(self) -> Tokenizer:
@@ -62,6 +68,15 @@ class Encoder:
         return tokenizer
 
     def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            start, end = space.span()
+            end -= end < len(text)
+            parts += [self._encode_words(text[at:start]), np.array(self.unsplit.encode_ordinary(text[start:end]), "<u4")]
+            at = end
+        return np.concatenate([*parts, self._encode_words(text[at:])])
+
+    def _encode_words(self, text: str) -> np.ndarray:
         if UNUSUAL.search(text):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.quick.encode_ordinary(text), "<u4")
@@ -156,10 +171,14 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, partition_pieces
     Only lengths matter, so pass other columns along only if they are small.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    done, open_, round_ = [], pieces, 0
-    left = open_.count()
+    settled = "settled"
+    while settled in pieces.columns:
+        settled += "_"
+    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + f", sequence_id long, offset long, `{settled}` boolean"
+    sequences = lambda packed: packed.where("offset = 0").count()
+    done, again, gaps, round_ = [], None, 0, 0
+    left = pieces.count()
     while left:
-        had = left
         parts = max(1, -(-left // partition_pieces))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,24 +189,26 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, partition_pieces
             lengths = table["length"].to_numpy()
             bins, offsets, filled = best_fit_decreasing(lengths, size)
             certified = len(filled) <= least_bins(lengths, size)
-            base = (round_ << 56) | (TaskContext.get().partitionId() << 28)
-            settled = (filled[bins] == size) | certified
-            for name, column in (("sequence_id", base + bins), ("offset", offsets), ("settled", settled)):
+            base = (round_ << 48) | (TaskContext.get().partitionId() << 24)
+            for name, column in (("sequence_id", base + bins), ("offset", offsets), (settled, (filled[bins] == size) | certified)):
                 table = table.append_column(name, pa.array(column))
             yield from table.to_batches(max_chunksize=10_000)
 
-        schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long, settled boolean"
+        open_ = pieces if again is None else again.select(*pieces.columns)
         packed = written(open_.repartition(parts).mapInArrow(pack, schema), "packed-pieces")
-        done.append(packed.where("settled"))
-        again = packed.where("NOT settled")
-        left = again.count()
-        if left and (parts == 1 or round_ and 2 * left > had):  # packed together, or gaps that exchange doesn't fill
+        if again is not None and sequences(packed) >= gaps:  # exchange no longer helps: keep the places they had
             done.append(again)
             break
-        open_, round_ = again.select(*pieces.columns), round_ + 1
+        done.append(packed.where(F.col(settled)))
+        again = packed.where(~F.col(settled))
+        left, gaps = again.count(), sequences(again)
+        if left and parts == 1:
+            done.append(again)
+            break
+        round_ += 1
     if not done:
         return pieces.select("*", F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset"))
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
-    return out.drop("settled")
+    return out.drop(settled)
