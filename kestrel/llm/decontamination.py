@@ -7,7 +7,8 @@ document, each sketch shingle does with probability ``c``, however long the docu
 document that holds enough of a sketch is a candidate, and its exact containment, the share of
 the item's distinct shingles that it holds, decides.
 
-Words are runs of letters and digits, lower-cased. Items under five words are too short to be
+Words are runs of letters and digits, lower-cased. In scripts written without spaces every letter
+is a word, so their shingles are five letters. Items under five words are too short to be
 evidence and match nothing; so do null and empty texts. Repeated items give repeated matches.
 """
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.storage import split_by_keys, written
 
 SHINGLE_WORDS = 5
+#: Scripts written without spaces between words: Thai to Tibetan, Myanmar, Khmer, kana, Chinese characters.
+UNSPACED = r"\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 CONTAINMENT = 0.8
 #: Upper bound on an item's shingles, and the hash functions in its sketch: a class for each size.
 SIZE_CLASSES = ((16, 8), (64, 12), (256, 16), (None, 24))
@@ -26,7 +29,8 @@ SIZE_CLASSES = ((16, 8), (64, 12), (256, 16), (None, 24))
 
 def shingle_hashes(text: Column | str) -> Column:
     """Hashes of all five-word runs of a text, in order; empty for shorter texts."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    spaced = F.regexp_replace(F.regexp_replace(F.lower(text), f"([{UNSPACED}])", " $1 "), r"[^\p{L}\p{N}]+", " ")
+    words = F.split(F.trim(spaced), " ")
     run = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]))
     return F.transform(
         F.array(words), lambda w: F.slice(run(w), F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))))[0]
