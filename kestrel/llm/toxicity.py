@@ -2,9 +2,11 @@
 
 Words are read as symbols: insult, threat, target (the person spoken to or about), negation,
 reported speech, clause end or other. Small weighted transducers, one for each of these, are
-composed into one machine that reads a clause and weighs each insult or threat by what stands
-around it: a target makes it heavier; a negation just before it or a verb of saying makes it
-lighter. A clause scores the sum of its matches; a text is judged by its clauses.
+composed into two machines that weigh each insult or threat of a clause by what stands around it.
+One reads forwards: an earlier target makes a match heavier; a negation just before it or a verb of
+saying makes it lighter. The other reads backwards: an insult followed by its target, and still more
+a threat followed by the one threatened, is heavier. A clause scores the sum of its matches; a text
+is judged by its clauses.
 
 Insults are patterns (whole words and word stems) with weights learned from labelled texts: how
 much more often they occur in toxic ones. A logistic curve, fitted on labelled texts that the
@@ -58,11 +60,12 @@ class Transducer:
         return self.arcs.get((state, symbol), self.arcs.get((state, -1), (state, 1.0)))
 
 
-def _within(opening: int, words: int, factor: float) -> Transducer:
-    """Weighs matches up to ``words`` words after the opening symbol."""
-    arcs = {(s, opening): (words, factor if s else 1.0) for s in range(words + 1)}
+def _within(opening: int, words: int, factor: float, matches: tuple[int, ...] = (INSULT, THREAT)) -> Transducer:
+    """Weighs insults or threats up to ``words`` words after the opening symbol."""
+    arcs = {(s, opening): (words, 1.0) for s in range(words + 1)}
     arcs |= {(s, END): (0, 1.0) for s in range(words + 1)}
-    return Transducer(arcs | {(s, -1): (s - 1, factor) for s in range(1, words + 1)})
+    arcs |= {(s, match): (s - 1, factor) for s in range(1, words + 1) for match in matches}
+    return Transducer(arcs | {(s, -1): (s - 1, 1.0) for s in range(1, words + 1)})
 
 
 def _rest_of_clause(opening: int, factor: float) -> Transducer:
@@ -88,8 +91,18 @@ class Composed:
         return self.arcs[state, symbol]
 
 
-def grammar() -> Composed:
-    return Composed([_rest_of_clause(TARGET, 1.5), _within(NEGATION, 3, 0.4), _rest_of_clause(REPORT, 0.6)])
+def grammar() -> tuple[Composed, Composed]:
+    """The machines that read a clause forwards and backwards."""
+    forwards = Composed([_rest_of_clause(TARGET, 1.5), _within(NEGATION, 3, 0.4), _rest_of_clause(REPORT, 0.6)])
+    return forwards, Composed([_within(TARGET, 2, 1.5, (INSULT,)), _within(TARGET, 3, 2.0, (THREAT,))])
+
+
+def _factors(symbols: list[int], machine: Composed) -> list[float]:
+    state, factors = 0, []
+    for symbol in symbols:
+        state, factor = machine.step(state, symbol)
+        factors.append(factor)
+    return factors
 
 
 class Symbols(dict):
@@ -112,19 +125,20 @@ class Symbols(dict):
 
 def patterns_of(word: str) -> list[str]:
     """The word itself, marked by a final ``$``, and its stems, each followed by anything."""
-    return [word[:200] + "$", *(word[:n] for n in STEMS if n <= len(word))]
+    return [word + "$", *(word[:n] for n in STEMS if n <= len(word))]
 
 
-def clause_scores(text: str, symbols: Symbols, machine: Composed) -> tuple[float, float, float]:
+def clause_scores(text: str, symbols: Symbols, machines: tuple[Composed, Composed]) -> tuple[float, float, float]:
     """Greatest clause score, the sum over clauses, and the sum per hundred words."""
     read = [symbols[t] for t in TOKEN.findall(text.lower())]
     if not any(w for _, w in read):
         return 0.0, 0.0, 0.0
-    state, clause, best, total = 0, 0.0, 0.0, 0.0
-    for symbol, weight in read:
-        state, factor = machine.step(state, symbol)
+    order = [symbol for symbol, _ in read]
+    before, after = _factors(order, machines[0]), reversed(_factors(order[::-1], machines[1]))
+    clause, best, total = 0.0, 0.0, 0.0
+    for (symbol, weight), left, right in zip(read, before, after):
         if weight:
-            clause += weight * factor
+            clause += weight * left * right
         elif symbol == END:
             best, total, clause = max(best, clause), total + clause, 0.0
     total += clause
@@ -201,9 +215,9 @@ class ToxicityModel:
 
         @F.arrow_udf("array<double>")
         def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            symbols, machine = Symbols(patterns), grammar()
+            symbols, machines = Symbols(patterns), grammar()
             for part in texts:
-                yield pa.array([clause_scores(t.as_py() or "", symbols, machine) for t in part], pa.list_(pa.float64()))
+                yield pa.array([clause_scores(t.as_py() or "", symbols, machines) for t in part], pa.list_(pa.float64()))
 
         return run(F.col(text_col))
 
@@ -213,9 +227,9 @@ class ToxicityModel:
 
         @F.arrow_udf(DoubleType())
         def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            symbols, machine = Symbols(patterns), grammar()
+            symbols, machines = Symbols(patterns), grammar()
             for part in texts:
-                scores = np.array([clause_scores(t.as_py() or "", symbols, machine) for t in part]).reshape(-1, 3)
+                scores = np.array([clause_scores(t.as_py() or "", symbols, machines) for t in part]).reshape(-1, 3)
                 yield pa.array(1 / (1 + np.exp(-np.clip(_inputs(scores) @ curve, -30, 30))))
 
         return run(F.col(text_col))
