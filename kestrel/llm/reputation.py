@@ -3,8 +3,9 @@
 Labelled pages give each host a count of bad outcomes. A host's rate is shrunk towards its
 registered domain's, that towards its suffix's, and that towards the rate of all pages, each by a
 beta-binomial prior whose strength is estimated from how much the level's rates vary. A page is
-blocked when the lower bound of its host's posterior rate exceeds a limit, so hosts with little
-evidence pass unless their domain or suffix speaks against them. Written rules come first.
+blocked when the lower bound of its host's posterior rate exceeds the rate of all pages by a
+factor in odds, so hosts with little evidence pass unless their domain or suffix speaks against them.
+Written rules come first.
 
 Null addresses and those without ``://`` have an empty host and path; they share the empty host's
 reputation. Hosts without labelled pages take their domain's, suffix's or the overall rate.
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 from kestrel.llm.storage import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BAD_LIMIT = 0.3
+#: A blocked host's odds of a bad page surely exceed the odds over all pages this many times.
+BAD_FACTOR = 2.0
+#: Second-level labels under which countries register names, as in ``co.uk``.
+SHARED_SECOND = r"(?:ac|co|com|edu|gov|mil|ne|net|or|org)"
 DEVIATIONS = 1.645
 LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
 LEVELS = ("host", "domain", "suffix")
@@ -32,12 +36,17 @@ def address_parts(url: Column | str) -> tuple[Column, Column]:
 
 
 def domain_of(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+    """The registered domain of a host: its suffix and the label before it."""
+    return F.when(_has_shared_second(host), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def suffix_of(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    """The last label of a host, or the last two where a country registers names under the second."""
+    return F.when(_has_shared_second(host), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+
+
+def _has_shared_second(host: Column) -> Column:
+    return host.rlike(rf"\.{SHARED_SECOND}\.[a-z]{{2}}$")
 
 
 def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
@@ -99,12 +108,12 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
 
 
 def judge_pages(
-    pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]], url_col: str = "url", bad_limit: float = BAD_LIMIT
+    pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]], url_col: str = "url", bad_factor: float = BAD_FACTOR
 ) -> DataFrame:
     """Add host, path, rule, verdict, bad_rate and bad_bound to every page.
 
     ``rules`` lists (verdict, host and path); the longest that fits decides. Else the posterior
-    bound of the nearest level with labelled pages does. Columns of these names are replaced.
+    bound of the nearest level with labelled pages does, by ``bad_factor`` times the overall odds. Columns of these names are replaced.
     """
     host, path = address_parts(url_col)
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "bad_rate", "bad_bound")]
@@ -118,7 +127,9 @@ def judge_pages(
         bounds.append(F.col(f"{level}_bound"))
     found = rule_for(F.col("host"), F.col("path"), rules)
     bound = F.coalesce(*bounds, F.lit(0.0))
+    odds = bad_factor * known["all"] / (1 - known["all"])
+    limit = odds / (1 + odds)
     return out.select(
         "page.*", "host", "path", found["rule"].alias("rule"),
-        F.coalesce(found["verdict"], F.when(bound > bad_limit, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce(found["verdict"], F.when(bound > limit, "block").otherwise("allow")).alias("verdict"),
         F.coalesce(*rates, F.lit(known["all"])).alias("bad_rate"), bound.alias("bad_bound"))
