@@ -5,6 +5,11 @@ Each record is a frame of its own, so a reader needs memory for one record at a
 equal to another page's are revisit records: they keep the HTTP header, with the payload's length,
 and refer to the page that has it.
 
+Archives of other tools are read too, without a dictionary or with a compressed one. Records that
+hold no HTTP message, such as ``warcinfo`` or ``metadata``, have their whole block as payload. Page
+numbers are null there; ``record_id`` and ``refers_to_id`` name the records. Lengths and digests of
+truncated or transfer-encoded payloads cannot be compared with their headers and are not.
+
 Tasks write archives under names of their own into the shared folder; only those listed in the
 returned table, which Spark commits, are read, so a repeated task adds nothing. The folder must
 be one that pyarrow can open (a local or mounted path, hdfs, s3 or gs).
@@ -32,6 +37,8 @@ from kestrel.llm.storage import written
 from kestrel.session import run_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
+SKIPPABLE = b"\x2a\x4d\x18"  # after a byte 0x50 to 0x5F
+FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -66,7 +73,7 @@ def encode_record(page: int | None, url: str | None, payload: bytes, digest: str
 def decode_record(data: bytes) -> dict:
     """Fields and payload of one record; raises ValueError if a header, length or digest is wrong."""
     head, found, rest = data.partition(b"\r\n\r\n")
-    lines = head.decode().split("\r\n")
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if not found or lines[0] not in ("WARC/1.0", "WARC/1.1"):
         raise ValueError("not a WARC record")
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
@@ -76,19 +83,34 @@ def decode_record(data: bytes) -> dict:
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"block of {len(rest) - 4} bytes, header says {length}")
-    http, found, payload = rest[:length].partition(b"\r\n\r\n")
-    said = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-    if not found or not said:
-        raise ValueError("no HTTP header with a length")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if fields["warc-type"] == "response":
-        if len(payload) != int(said[1]):
-            raise ValueError(f"payload of {len(payload)} bytes, header says {int(said[1])}")
-        if digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
+    kind, payload, said, altered = fields["warc-type"], rest[:length], None, "warc-truncated" in fields
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, found, payload = payload.partition(b"\r\n\r\n")
+        if not found and not altered:
+            raise ValueError("HTTP header without an end")
+        said = re.search(rb"(?im)^content-length:\s*(\d+)", http)
+        altered |= re.search(rb"(?im)^transfer-encoding:", http) is not None
+    algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    stated = digest.upper() if algorithm.lower() == "sha1" else None
+    if kind == "revisit":
+        size, digest = int(said[1]) if said else None, stated
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if said and not altered and size != int(said[1]):
+            raise ValueError(f"payload of {size} bytes, header says {int(said[1])}")
+        if stated and not altered and stated != digest:
             raise ValueError("payload does not match its digest")
     page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
-    return {"page": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
-            "payload_bytes": int(said[1]), "payload_digest": digest, "refers_to": page("warc-refers-to"), "payload": payload}
+    url = fields.get("warc-target-uri")
+    return {"page": page("warc-record-id"), "record_id": fields["warc-record-id"], "url": url and url.strip("<>"), "record_type": kind,
+            "payload_bytes": size, "payload_digest": digest, "refers_to": page("warc-refers-to"), "refers_to_id": fields.get("warc-refers-to"),
+            "payload": payload}
+
+
+def _read_dictionary(body: bytes) -> zstandard.ZstdCompressionDict:
+    if body.startswith(FRAME_MAGIC):
+        body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
+    return zstandard.ZstdCompressionDict(body)
 
 
 class ArchiveWriter:
@@ -98,7 +120,7 @@ class ArchiveWriter:
         self.path, self.bytes, self.records = path, 0, 0
         system, at = _open(path)
         system.create_dir(at.rpartition("/")[0], recursive=True)
-        self.file, self.waiting, self.waiting_bytes, self.compressor = system.open_output_stream(at), [], 0, None
+        self.file, self.waiting, self.waiting_bytes, self.compressor = system.open_output_stream(at, compression=None), [], 0, None
 
     def _begin(self) -> None:
         samples = [r[:DICTIONARY_BYTES] for r in self.waiting]
@@ -136,13 +158,23 @@ class ArchiveWriter:
 def read_archive(path: str) -> Iterator[dict]:
     """Records of one archive in order, one frame at a time."""
     system, at = _open(path)
-    with system.open_input_stream(at) as file:
+    with system.open_input_stream(at, compression=None) as file:
         head = file.read(8)
-        if len(head) < 8 or int.from_bytes(head[:4], "little") != DICTIONARY_MAGIC:
-            raise ValueError(f"{path} does not begin with a dictionary")
-        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(file.read(int.from_bytes(head[4:], "little"))))
-        rest = file.read(READ_BYTES)
+        if int.from_bytes(head[:4], "little") == DICTIONARY_MAGIC:
+            decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(file.read(int.from_bytes(head[4:], "little"))))
+            head = b""
+        else:
+            decompressor = zstandard.ZstdDecompressor()
+        rest = head + file.read(READ_BYTES)
         while rest:
+            while len(rest) < 8 and (more := file.read(READ_BYTES)):
+                rest += more
+            if rest[0] >> 4 == 5 and rest[1:4] == SKIPPABLE:
+                size = 8 + int.from_bytes(rest[4:8], "little")
+                while len(rest) < size and (more := file.read(size - len(rest))):
+                    rest += more
+                rest = rest[size:] or file.read(READ_BYTES)
+                continue
             frame, parts = decompressor.decompressobj(), []
             while not frame.eof:
                 if not rest:
@@ -190,8 +222,8 @@ def write_archives(
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """Validated records of all listed archives, one archive per task at a time."""
-    kinds = {"page": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload_bytes": pa.int64(),
-             "payload_digest": pa.string(), "refers_to": pa.int64()} | ({"payload": pa.binary()} if with_payload else {})
+    kinds = {"page": pa.int64(), "record_id": pa.string(), "url": pa.string(), "record_type": pa.string(), "payload_bytes": pa.int64(),
+             "payload_digest": pa.string(), "refers_to": pa.int64(), "refers_to_id": pa.string()} | ({"payload": pa.binary()} if with_payload else {})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,5 +237,6 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                         waiting, size = [], 0
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in waiting], t) for k, t in kinds.items()], names=[*kinds])
 
-    schema = "page long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long" + ", payload binary" * with_payload
+    schema = ("page long, record_id string, url string, record_type string, payload_bytes long, payload_digest string, "
+              "refers_to long, refers_to_id string") + ", payload binary" * with_payload
     return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, schema)

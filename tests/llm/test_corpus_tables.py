@@ -3,6 +3,8 @@
 import random
 
 import pyarrow as pa
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, near_duplicates, reputation, sharding, warc
@@ -134,6 +136,22 @@ def test_benchmark_items_inside_long_documents(spark):
     assert decontamination.drop_contaminated(df, known.limit(0)).count() == 15
 
 
+def test_benchmark_items_in_scripts_without_spaces(spark):
+    # texts made up for the test
+    rng = random.Random(12)
+    letters = {"ja": "あいうえおかきくけこ漢字東京都日本語学校山川", "th": "กขคงจฉชซญดตถทนบปผพ"}
+    line = lambda script, n: "".join(rng.choices(letters[script], k=n))
+    items = [line("ja", 30), line("th", 40), "次の問題" + line("ja", 20) + " Python 3 " + line("ja", 12)]
+    docs = [line("ja", 2000) + items[0] + line("ja", 2000), line("th", 900) + items[1] + "。", f"intro {items[2]}{line('ja', 50)}",
+            line("ja", 4000), line("th", 4000), items[0][:15] + line("ja", 300)]
+    df = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(docs)], DOCS)
+    known = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(df, known)
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
+    found = decontamination.find_contained(df, known).collect()
+    assert sorted((r.item, r.containment) for r in found) == [(0, 1.0), (1, 1.0), (2, 1.0)]
+
+
 def test_shards_fit_their_limit(spark):
     rng = random.Random(3)
     rows = [(i, "x" * rng.randrange(400)) for i in range(3000)] + [(5000, "y" * 9000), (None, None), (None, "z"), (7, "repeated")]
@@ -168,6 +186,12 @@ def test_addresses_and_rules(spark):
         ("a.example.net", "/en/1", "example.net/en/", "allow"), ("example.net", "", None, "allow"), ("b.net", "/en/", "net/", "block"),
         ("myexample.net", "/en/1", "net/", "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("c.org", "/fr/2", "org/fr/", "allow"), ("d.com", "", None, "allow")]
     rate = {r.host: r for r in reputation.host_reputation(outcomes)["host"].collect()}
+    # made-up hosts: bad ones are blocked without a written rule, also where nothing but their domain is known
+    hosts = ["bad.io", "ok.io", "new.bad.io", "a.farm.co.uk", "b.farm.co.uk", "shop.co.uk", "unseen.org"]
+    more = outcomes.unionByName(spark.createDataFrame(
+        [(f"{h}.farm.co.uk", True) for h in "ac" for _ in range(30)] + [(f"shop{i}.co.uk", i == 0) for i in range(200)], "host string, bad boolean"))
+    judged = reputation.judge_pages(spark.createDataFrame([(f"http://{h}/1",) for h in hosts], "url string"), more, rules)
+    assert {r.host for r in judged.collect() if r.verdict == "block"} == {"bad.io", "new.bad.io", "a.farm.co.uk", "b.farm.co.uk"}
     assert rate["bad.io"].bound > 0.8 > rate["few.io"].rate > rate["ok.io"].rate and rate["few.io"].bound < rate["bad.io"].bound
 
 
@@ -186,4 +210,46 @@ def test_archives_round_trip(spark):
             assert (r.record_type, bytes(r.payload), r.refers_to) == ("response", body, None)
         else:
             assert (r.record_type, r.refers_to) == ("revisit", last[html or ""])
+    for r in warc.write_archives(df).collect():  # the files themselves begin with the dictionary
+        with open(r.path.removeprefix("file:"), "rb") as file:
+            assert int.from_bytes(file.read(4), "little") == warc.DICTIONARY_MAGIC
     assert warc.read_archives(warc.write_archives(df.limit(0))).count() == 0
+
+
+def foreign_record(kind, block, *headers):
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", "WARC-Date: 2020-01-01T00:00:00Z", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("dictionary", ["none", "plain", "compressed"])
+def test_archives_written_by_other_tools(spark, tmp_path, dictionary):
+    # records made up for the test
+    http = "Content-Type: application/http; msgtype=response"
+    records = [
+        foreign_record("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields"),
+        foreign_record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n", http, "WARC-Target-URI: <http://a/>",
+                       "WARC-Payload-Digest: sha1:OTHER"),
+        foreign_record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Refers-To:\r\n <urn:uuid:response>", "WARC-Payload-Digest: sha256:00"),
+        foreign_record("metadata", b""),
+    ]
+    body = b"".join(records) * 3
+    known = zstandard.ZstdCompressionDict(body) if dictionary != "none" else None
+    if dictionary == "compressed":
+        body = zstandard.ZstdCompressor().compress(body)
+    frames = [warc.DICTIONARY_MAGIC.to_bytes(4, "little") + len(body).to_bytes(4, "little") + body] if known else []
+    frames += [zstandard.ZstdCompressor(dict_data=known).compress(r) for r in records]
+    frames.insert(len(frames) - 1, (0x184D2A50).to_bytes(4, "little") + (3).to_bytes(4, "little") + b"abc")
+    (tmp_path / "other.warc.zst").write_bytes(b"".join(frames))
+    got = warc.read_archives(spark.createDataFrame([(str(tmp_path / "other.warc.zst"),)], "path string")).collect()
+    assert [r.record_type for r in got] == ["warcinfo", "request", "response", "revisit", "metadata"]
+    assert [bytes(r.payload) for r in got] == [b"software: x\r\n", b"", b"2\r\nhi\r\n0\r\n\r\n", b"", b""]
+    assert got[2].url == "http://a/" and got[3].refers_to_id == got[2].record_id and got[3].payload_bytes is None
+
+
+def test_damaged_records_are_refused():
+    forged = warc.encode_record(1, "http://a", b"text", "LBZTV6Z3N6Q===", None, False, warc.DATE)  # a wrong digest
+    cut = foreign_record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\nshort", "Content-Type: application/http")
+    for record, fault in ((forged, "digest"), (cut, "header says 9"), (forged[:-1], "bytes"), (b"GET /", "not a WARC")):
+        with pytest.raises(ValueError, match=fault):
+            warc.decode_record(record)
