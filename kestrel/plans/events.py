@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import patterns as P
 from kestrel.operators import stateful as S
+from kestrel.session import keep_state_on_disk, run_dir
+from kestrel.sources.streams import read_table_stream
 from kestrel.sources.tables import add_position, read_table, read_with_position, table_path
 from kestrel.streaming.amended import amended_hours
+from kestrel.streaming.patterns import amended_matches
+from kestrel.streaming.runner import StreamRun, append_rows
 
 APP_COLS = ["user_id", "order_id", "event_type", "ip_address", "channel", "status", "ts"]
 
+LOGINS = ["login_fail", "login_success"]
+
 PAY_WITHIN_MS = 900_000
 
 # Rules of consecutive actions, each in force from its start (epoch ms, UTC) until the next.
@@ -147,7 +153,10 @@ SELECT "user", rn::INT AS rn, url, url_length FROM (
 
 def login_fail_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three failed logins in a row per user with their timestamps; matches may overlap."""
-    logins = _app(spark, data_dir).where(F.col("event_type").isin("login_fail", "login_success"))
+    return _fail_triples(_app(spark, data_dir).where(F.col("event_type").isin(LOGINS)))
+
+
+def _fail_triples(logins: DataFrame) -> DataFrame:
     m = P.match_consecutive(logins, "user_id", F.col("event_type") == "login_fail", 3)
     return m.select("user_id", F.col("ts_1").alias("first_ts"), F.col("ts_2").alias("second_ts"),
                     F.col("ts_3").alias("third_ts"))
@@ -168,7 +177,11 @@ WHERE e = 'login_fail' AND e1 = 'login_fail' AND e2 = 'login_fail'
 
 def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that alert under the login-failure state machine (third failure in a row on)."""
-    alerts = P.fail_streak_alerts(_app(spark, data_dir), "user_id", F.col("event_type") == "login_fail", 3)
+    return _fail_alerts(_app(spark, data_dir))
+
+
+def _fail_alerts(events: DataFrame) -> DataFrame:
+    alerts = P.fail_streak_alerts(events, "user_id", F.col("event_type") == "login_fail", 3)
     return alerts.select("user_id", "ts", "ip_address")
 
 
@@ -183,8 +196,12 @@ SELECT user_id, ts, ip_address FROM o WHERE event_type = 'login_fail' AND p1 = '
 
 def action_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose previous and current actions equal the rule in force at that time."""
-    rules = spark.createDataFrame(ACTION_RULES, "first string, second string, effective_from bigint")
-    return P.match_rule_pairs(_app(spark, data_dir), rules, "user_id", "event_type")
+    return _rule_matches(_app(spark, data_dir))
+
+
+def _rule_matches(events: DataFrame) -> DataFrame:
+    rules = events.sparkSession.createDataFrame(ACTION_RULES, "first string, second string, effective_from bigint")
+    return P.match_rule_pairs(events, rules, "user_id", "event_type")
 
 
 ACTION_RULE_MATCHES_POS_SQL = """
@@ -244,8 +261,12 @@ WHERE a.event_type = 'create'
 def payment_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """App payments joined to provider callbacks of the same order over all history."""
     app = read_table(spark, data_dir, "app_events", ["order_id", "event_type", "status", "ts"])
+    return _paid_and_called_back(app, app)
+
+
+def _paid_and_called_back(app: DataFrame, provider: DataFrame) -> DataFrame:
     pays = app.where(F.col("event_type") == "pay").select("order_id", F.col("ts").alias("app_ts"))
-    gw = app.where(F.col("event_type") == "gateway_pay").select(
+    gw = provider.where(F.col("event_type") == "gateway_pay").select(
         "order_id", F.col("ts").alias("gateway_ts"), F.col("status").alias("gateway_status")
     )
     return pays.join(gw, "order_id").select("order_id", "app_ts", "gateway_ts", "gateway_status")
@@ -342,46 +363,28 @@ def processing_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return processing_time_windows(rows, "user")
 
 
-def _app_stream_job(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Drain the app log as a stream with arrival positions, event time and a watermark,
-    dropping exact repeated rows within the watermark, through ``build``."""
-    from kestrel.streaming.runner import drain
+def login_fail_alerts_streaming(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Login-failure alerts as a stream: a late event amends the alerts of the failures around it."""
+    return amended_matches(spark, "login_fail_alerts", data_dir, "app_events", "user_id", APP_COLS, _fail_alerts, "ts", look_back=2, run=run)
 
-    def shaped(s):
-        s = s.withColumn("event_time", F.timestamp_millis("ts"))
-        s = s.withWatermark("event_time", APP_LATENESS).dropDuplicatesWithinWatermark(APP_COLS)
-        return build(s)
 
-    return drain(spark, name, data_dir, "app_events", shaped, position=True)
-
-
-# Allowed lateness of the app log.
-APP_LATENESS = "3 hours"
-
-
-def login_fail_alerts_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Login-failure alerts as a stream with per-user state and event-time order."""
-    from kestrel.streaming.patterns import fail_streak_alerts_stream
-
-    return _app_stream_job(spark, data_dir, "login_fail_alerts", fail_streak_alerts_stream)
-
-
-def login_fail_triples_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triples of failed logins as a stream with per-user state and event-time order."""
-    from kestrel.streaming.patterns import fail_triples_stream
-
-    def build(s):
-        return fail_triples_stream(s.where(F.col("event_type").isin("login_fail", "login_success")))
+def login_fail_triples_streaming(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Triples of failed logins as a stream: a late login amends the triples around it."""
+    return amended_matches(spark, "login_fail_triples", data_dir, "app_events", "user_id", APP_COLS, _fail_triples, "third_ts",
+                           look_back=2, where=F.col("event_type").isin(LOGINS), run=run)
 
-    return _app_stream_job(spark, data_dir, "login_fail_triples", build)
 
+def action_rule_matches_streaming(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Rule matches as a stream: broadcast rules, each user's last action kept; a late action amends the match after it."""
+    return amended_matches(spark, "action_rule_matches", data_dir, "app_events", "user_id", APP_COLS, _rule_matches, "ts", look_back=1, run=run)
 
-def action_rule_matches_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule matches as a stream: broadcast rules, each user's last action kept as state."""
-    from kestrel.streaming.patterns import rule_pairs_stream
 
-    rules = spark.createDataFrame(ACTION_RULES, "first string, second string, effective_from bigint")
-    return _app_stream_job(spark, data_dir, "action_rule_matches", lambda s: rule_pairs_stream(s, rules))
+def payment_history_join_streaming(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Payments joined to callbacks as two streams; both histories stay in the state store, without a time bound,
+    so each pair is written once, in whichever order its rows arrive."""
+    keep_state_on_disk(spark)
+    pays, callbacks = (read_table_stream(spark, data_dir, "app_events", batch_bytes=1 << 30) for _ in range(2))
+    return append_rows(_paid_and_called_back(pays, callbacks), run or StreamRun(run_dir(spark, "payment_history_join")))
 
 
 def order_click_interval_join_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,10 +425,7 @@ def order_pay_timeout_streaming(spark: SparkSession, data_dir: str) -> DataFrame
 def running_top_viewer_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running top viewer as a stream: per-user counts in keyed state, the global leader
     carried between micro-batches as a one-row table per batch."""
-    from kestrel.session import run_dir
-    from kestrel.sources.streams import read_table_stream
     from kestrel.streaming.keyed import leader_batch_writer, running_count_stream
-    from kestrel.streaming.runner import StreamRun
 
     run = StreamRun(run_dir(spark, "running_top_viewer"))
     s = add_position(spark, read_table_stream(spark, data_dir, "click_events"), table_path(data_dir, "click_events"))

@@ -1,104 +1,95 @@
-"""Streaming forms of the app-log sequence patterns, in event-time order per user.
-
-A stream delivers a user's events out of time order, across micro-batches. Each pattern
-keeps, per user, the events not yet behind the watermark (a buffer) and a few values of
-pattern state. When the watermark passes buffered events they are consumed in (ts, pos)
-order by the pattern's step function, exactly as the batch forms order them; an event-time
-timeout wakes the user when the watermark moves without new events. Exact repeated rows are
-dropped within the watermark first.
+"""Patterns over each key's events in time order, as streams that late rows can still amend.
+
+What an event means depends on the few events before it, however long ago they were. The state kept
+is therefore the last events of each key and day. A micro-batch lands its rows by the day of their
+event time and computes anew the (key, day) groups it adds to, and the next groups of the same keys,
+whose first events follow on from them. Readers see the newest version of every group: a late row
+amends the matches around it and none is dropped.
+
+All folders of a micro-batch are named by its number and overwritten if it is replayed, so a restart
+from the checkpoint repeats nothing. The work for a row is its key's day, not the key's history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-PENDING = "array<struct<ts: long, pos: long, event_type: string, ip_address: string, first: string, second: string>>"
-
-
-def _ordered_scan(events: DataFrame, step: Callable, init: tuple, state_fields: str, out_schema: str) -> DataFrame:
-    """Run ``step(user, row, state) -> (outputs, state)`` over each user's events in order."""
-
-    def fn(key, pdfs, state: GroupState):
-        if state.exists:
-            *values, pending = state.get
-            values = tuple(values)
-            pending = [p.asDict() if hasattr(p, "asDict") else dict(p) for p in (pending or [])]
-        else:
-            values, pending = init, []
-        for pdf in pdfs:
-            for r in pdf.to_dict("records"):
-                pending.append({k: r.get(k) for k in ("ts", "pos", "event_type", "ip_address", "first", "second")})
-        wm = state.getCurrentWatermarkMs()
-        pending.sort(key=lambda p: (p["ts"], p["pos"]))
-        out, keep = [], []
-        for p in pending:
-            if p["ts"] < wm:
-                emitted, values = step(key[0], p, values)
-                out.extend(emitted)
-            else:
-                keep.append(p)
-        state.update((*values, keep))
-        if keep:
-            state.setTimeoutTimestamp(max(keep[0]["ts"] + 1, wm + 1))
-        cols = [c.split()[0] for c in out_schema.split(", ")]
-        yield pd.DataFrame(out, columns=cols)
-
-    shaped = events
-    for c in ("ip_address", "first", "second"):
-        if c not in shaped.columns:
-            shaped = shaped.withColumn(c, F.lit(None).cast("string"))
-    return shaped.groupBy("user_id").applyInPandasWithState(
-        fn, out_schema, f"{state_fields}, pending {PENDING}", "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def fail_streak_alerts_stream(events: DataFrame, threshold: int = 3) -> DataFrame:
-    """``user_id, ts, ip_address`` of each login failure that ends a run of >= ``threshold``."""
-
-    def step(user, p, values):
-        (run,) = values
-        if p["event_type"] == "login_fail":
-            run += 1
-            return ([(user, p["ts"], p["ip_address"])] if run >= threshold else []), (run,)
-        return [], (0,)
-
-    return _ordered_scan(events, step, (0,), "run long", "user_id string, ts long, ip_address string")
-
-
-def fail_triples_stream(events: DataFrame) -> DataFrame:
-    """``user_id, first_ts, second_ts, third_ts`` for every three adjacent login failures."""
-
-    def step(user, p, values):
-        run, t1, t2 = values
-        if p["event_type"] == "login_fail":
-            out = [(user, t1, t2, p["ts"])] if run >= 2 else []
-            return out, (run + 1, t2, p["ts"])
-        if p["event_type"] == "login_success":
-            return [], (0, None, None)
-        return [], values
-
-    return _ordered_scan(events, step, (0, None, None), "run long, t1 long, t2 long",
-                         "user_id string, first_ts long, second_ts long, third_ts long")
-
-
-def rule_pairs_stream(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """``user_id, ts, prev_action, action`` when (previous action, action) equals the rule in
-    force at the event's time. The small rule table is joined to the stream by broadcast."""
-    from kestrel.operators.patterns import rule_in_force
-
-    ranges = rule_in_force(rules)
-    cond = (F.col("ts") >= F.col("effective_from")) & (F.col("_until").isNull() | (F.col("ts") < F.col("_until")))
-    with_rule = events.join(F.broadcast(ranges), cond, "left").drop("effective_from", "_until")
-
-    def step(user, p, values):
-        (last,) = values
-        hit = last is not None and p["first"] is not None and last == p["first"] and p["event_type"] == p["second"]
-        return ([(user, p["ts"], last, p["event_type"])] if hit else []), (p["event_type"],)
-
-    return _ordered_scan(with_rule, step, (None,), "last string",
-                         "user_id string, ts long, prev_action string, action string")
+
+from kestrel.session import run_dir
+from kestrel.sources.streams import read_table_stream, table_schema
+from kestrel.streaming.runner import StreamRun
+
+DAY_MS = 86_400_000
+
+
+def amended_matches(
+    spark: SparkSession, name: str, data_dir: str, table: str, key: str, columns: list[str], report: Callable[[DataFrame], DataFrame],
+    result_ts: str, look_back: int, where: Column | None = None, run: StreamRun | None = None, batch_bytes: int = 1 << 30,
+) -> DataFrame:
+    """Run ``report`` over ``table`` as a stream until its input is exhausted; return all matches.
+
+    ``report`` is a batch query over distinct rows with ``columns`` (among them ``key`` and ``ts``) and
+    ``pos``, their order of arrival. Each result row carries the key, and in ``result_ts`` the time of
+    the event that completes it; it may depend on the ``look_back`` events of the key before that one.
+    Rows that fail ``where``, or lack a key or a time, are no events. With the same ``run``, a later call
+    goes on from the checkpoint with what has landed since.
+    """
+    run = run or StreamRun(run_dir(spark, name))
+    rows_at, tails_at, groups_at = (f"{run.base}/{x}" for x in ("rows", "tails", "groups"))
+    group = [key, "day"]
+    day_of = lambda ts: F.floor(F.col(ts) / DAY_MS)
+    event = F.struct("ts", "pos", *(c for c in columns if c not in (key, "ts")))
+
+    def events_of(groups: DataFrame, upto: int) -> DataFrame:
+        """The distinct events of some (key, day) groups; only the folders of their days are read."""
+        days = [r[0] for r in groups.select("day").distinct().collect()]
+        rows = spark.read.schema(landed).parquet(rows_at).where((F.col("batch") <= upto) & F.col("day").isin(days))
+        return rows.join(groups, group, "left_semi").groupBy(*columns, "day").agg(F.min("pos").alias("pos"))
+
+    def step(batch: DataFrame, number: int) -> None:
+        pos = F.struct(F.lit(number).cast("long").alias("batch"), F.col("file"), F.col("row"))
+        batch.select(*columns, pos.alias("pos"), day_of("ts").alias("day")).hint("rebalance", "day").write.mode(
+            "overwrite").partitionBy("day").parquet(f"{rows_at}/batch={number}")
+        touched = spark.read.schema(landed).parquet(rows_at).where(F.col("batch") == number).select(*group).distinct()
+
+        newest = Window.partitionBy(*group).orderBy(F.desc("ts"), F.desc("pos"))
+        last = events_of(touched, number).withColumn("nth", F.row_number().over(newest)).where(F.col("nth") <= look_back)
+        last.groupBy(*group).agg(F.sort_array(F.collect_list(event), asc=False).alias("tail")).write.mode(
+            "overwrite").parquet(f"{tails_at}/batch={number}")
+
+        tails = spark.read.schema(kept).parquet(tails_at).where(F.col("batch") <= number)
+        tails = tails.join(touched.select(key).distinct(), key, "left_semi").groupBy(*group).agg(
+            F.max_by("tail", "batch").alias("tail"), F.max("batch").alias("batch"))
+        days = Window.partitionBy(key).orderBy("day")
+        earlier = [F.coalesce(F.lag("tail", k).over(days), F.array().cast(kept["tail"].dataType)) for k in range(1, look_back + 1)]
+        follows_new = F.max("batch").over(days.rowsBetween(-look_back, 0)) == number
+        due = tails.select(*group, F.slice(F.concat(*earlier), 1, look_back).alias("before"), follows_new.alias("due"))
+        due.where("due").drop("due").write.mode("overwrite").parquet(f"{groups_at}/batch={number}")
+
+        due = spark.read.schema(computed).parquet(groups_at).where(F.col("batch") == number).drop("batch")
+        before = due.select(key, F.explode("before").alias("e")).select(key, "e.*").select(*columns, "pos")
+        events = events_of(due.select(*group), number).select(*columns, "pos").unionByName(before).distinct()
+        report(events).withColumn("day", day_of(result_ts)).join(due, group, "left_semi").write.mode(
+            "overwrite").parquet(f"{run.output}/batch={number}")
+
+    schema = table_schema(spark, data_dir, table)
+    nothing = spark.createDataFrame([], schema).select(
+        *columns, F.struct(F.lit(0).cast("long").alias("batch"), F.lit("").alias("file"), F.lit(0).cast("long").alias("row")).alias("pos"),
+        F.lit(0).cast("long").alias("day"))
+    no_tails = nothing.groupBy(*group).agg(F.collect_list(event).alias("tail"))
+    numbered = lambda df: df.withColumn("batch", F.lit(0)).schema
+    landed, kept, computed = numbered(nothing), numbered(no_tails), numbered(no_tails.withColumnRenamed("tail", "before"))
+    no_results = report(nothing.drop("day")).withColumn("day", day_of(result_ts))
+    for frame, folder in ((no_tails.withColumnRenamed("tail", "before"), groups_at), (no_results, run.output)):
+        frame.write.mode("ignore").parquet(f"{folder}/batch=-1")
+
+    known = F.col(key).isNotNull() & F.col("ts").isNotNull()
+    stream = read_table_stream(spark, data_dir, table, schema, batch_bytes=batch_bytes).where(known if where is None else known & where)
+    stream.select(*columns, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).writeStream.foreachBatch(
+        step).option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+    versions = spark.read.schema(computed).parquet(groups_at).groupBy(*group).agg(F.max("batch").alias("batch"))
+    written = spark.read.schema(numbered(no_results)).parquet(run.output)
+    return written.join(versions, [*group, "batch"], "left_semi").drop("day", "batch")

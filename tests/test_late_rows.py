@@ -3,6 +3,9 @@
 import pytest
 
 from kestrel.plans import clicks, events
+from kestrel.sources.streams import read_table_stream
+from kestrel.streaming import patterns
+from kestrel.streaming.runner import StreamRun
 from tests.oracle import rows_of_spark
 
 HOUR = 3_600_000
@@ -54,3 +57,44 @@ def test_late_rows_amend_results(spark, log, monkeypatch, module, name):
     batch = getattr(module, name)(spark, log)
     streamed = getattr(module, f"{name}_streaming")(spark, log).select(*batch.columns)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+PATTERNS = ["login_fail_triples", "login_fail_alerts", "action_rule_matches", "payment_history_join"]
+
+
+def login_files():
+    """Made-up events of three users over days; later files hold events that belong between, before and after the earlier ones."""
+    row = lambda user, kind, ms, order=None: (user, order, kind, f"ip{ms % 7}", None, "ok", START + ms)
+    fails = lambda user, times: [row(user, "login_fail", t) for t in times]
+    return [
+        fails("u1", [0, 30 * HOUR, 31 * HOUR]) + [row("u2", "login_success", 20 * 24 * HOUR), row("u1", "pay", 5, "a"), row(None, "login_fail", 1)],
+        fails("u1", [80 * HOUR, 80 * HOUR, 200 * HOUR]) + fails("u3", [1, 1, 1]) + [row("u2", "create", 21 * 24 * HOUR), row("u2", "pay", 22 * 24 * HOUR, "b")],
+        [row("u1", "login_success", 50 * HOUR), row("u1", "gateway_pay", 9 * HOUR, "a"), row("u1", "gateway_pay", 1, "a")] + fails("u1", [201 * HOUR]),
+        fails("u1", [60 * HOUR, 2 * HOUR, 80 * HOUR]) + fails("u3", [0, 2]) + [row("u2", "other", 20 * 24 * HOUR + 5), row("u1", "pay", 5, "a")],
+    ]
+
+
+@pytest.mark.parametrize("name", PATTERNS)
+def test_late_events_amend_patterns(spark, tmp_path, monkeypatch, name):
+    read = lambda *a, **b: read_table_stream(*a, **{**b, "batch_bytes": 1})  # one file in each micro-batch
+    monkeypatch.setattr(patterns, "read_table_stream", read)
+    monkeypatch.setattr(events, "read_table_stream", read)
+    land(spark, tmp_path, "app_events", APP, login_files())
+    batch = getattr(events, name)(spark, str(tmp_path))
+    streamed = getattr(events, f"{name}_streaming")(spark, str(tmp_path)).select(*batch.columns)
+    want = rows_of_spark(batch)
+    assert want and rows_of_spark(streamed) == want
+
+
+def test_patterns_go_on_from_their_checkpoint(spark, tmp_path):
+    run = StreamRun(str(tmp_path / "run"))
+    for upto in (2, 4):
+        made = tmp_path / f"made{upto}"
+        made.mkdir()
+        land(spark, made, "app_events", APP, login_files()[:upto])
+        (tmp_path / "app_events.parquet").mkdir(exist_ok=True)
+        for i in range(upto - 2, upto):
+            (tmp_path / "app_events.parquet" / f"{i}.parquet").write_bytes((made / "app_events.parquet" / f"{i}.parquet").read_bytes())
+        streamed = events.login_fail_alerts_streaming(spark, str(tmp_path), run)
+        batch = events.login_fail_alerts(spark, str(tmp_path))
+        assert rows_of_spark(streamed.select(*batch.columns)) == rows_of_spark(batch)
