@@ -1,9 +1,10 @@
 """Data movement jobs: files, catalog tables, change logs, documents and external stores.
 
 Jobs that land data write into a fresh folder under the shared folder and return what they
-wrote, read back. Jobs feeding an external system (database, message queue, search index,
-key-value or wide-column store) return the exact payload that the sink functions in
-``kestrel.sinks.external`` deliver through a caller-supplied client.
+wrote, read back. Jobs for a message queue, search index, key-value or wide-column store land
+their payload, deliver it to an outbox in the shared folder and return what arrived there;
+``kestrel.sinks.delivery`` sends the same payload to a caller's client. Jobs for a database
+return the rows that ``kestrel.sinks.external`` writes with the caller's connection.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from kestrel.operators import text as T
 from kestrel.session import run_dir
 from kestrel.sinks import external as X
 from kestrel.sinks import files as FS
+from kestrel.sinks.delivery import FolderStore, deliver
 from kestrel.sources.streams import read_table_stream
 from kestrel.sources.tables import read_table, read_with_position
-from kestrel.streaming.runner import StreamRun, drain_updates
+from kestrel.streaming.runner import StreamRun, append_rows, drain_updates
 
 # CSV options that round-trip any text: nothing trimmed, quotes doubled, line breaks quoted.
 TSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
@@ -31,6 +33,28 @@ def _clicks(spark, d, cols=("user", "url", "ts")):
     return read_table(spark, d, "click_events", list(cols))
 
 
+def _click_stream(spark, d):
+    return read_table_stream(spark, d, "click_events", batch_bytes=1 << 30)
+
+
+def _buffers(payload: DataFrame, name: str, size: int = 500) -> DataFrame:
+    """Land a payload (a table or a stream), deliver it to an outbox, and return the buffers that arrived."""
+    spark = payload.sparkSession
+    run = StreamRun(run_dir(spark, name))
+    if payload.isStreaming:
+        landed = append_rows(payload, run)
+    else:
+        payload.write.parquet(run.output)
+        landed = spark.read.schema(payload.schema).parquet(run.output)
+    outbox = FolderStore(f"{run.base}/outbox")
+    deliver(landed, f"{run.base}/delivered", outbox, size)
+    return outbox.read(spark, ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in payload.schema))
+
+
+def _delivered(payload: DataFrame, name: str) -> DataFrame:
+    return _buffers(payload, name).select(F.inline("rows"))
+
+
 # ---- text -------------------------------------------------------------------------------
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +151,14 @@ def tagged_directory_join(spark: SparkSession, path: str) -> DataFrame:
 def sku_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product rows as JSON search documents keyed by product id (null members left out)."""
     sku = read_table(spark, data_dir, "sku_info", ["sku_id", "name", "category_id", "from_date", "price"])
-    return D.row_documents(sku, "sku_id", {"sku_id": "sku_id", "title": "name", "category_id": "category_id",
+    docs = D.row_documents(sku, "sku_id", {"sku_id": "sku_id", "title": "name", "category_id": "category_id",
                                            "from_date": "from_date", "price": "price"})
+    return _delivered(docs, "sku-search-documents")
 
 
 def click_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with a user as a JSON document {user: url}, indexed without an id."""
-    return D.keyed_value_documents(_clicks(spark, data_dir, ["user", "url"]), "user", "url")
+    return _delivered(D.keyed_value_documents(_click_stream(spark, data_dir), "user", "url"), "click-search-documents")
 
 
 def normalize_poem_files(spark: SparkSession, path: str, author: str = "anonymous") -> DataFrame:
@@ -146,7 +171,8 @@ def normalize_poem_files(spark: SparkSession, path: str, author: str = "anonymou
         StructField("paragraphs", ArrayType(StringType())),
         StructField("verse", StringType()),
     ])
-    return D.normalize_documents(read_json_documents(spark, path, schema, prefix="poem", suffix=".json"), author)
+    poems = read_json_documents(spark, path, schema, prefix="poem", suffix=".json")
+    return _delivered(D.normalize_documents(poems, author), "poem-documents")
 
 
 # ---- external stores --------------------------------------------------------------------
@@ -154,18 +180,18 @@ def normalize_poem_files(spark: SparkSession, path: str, author: str = "anonymou
 def click_url_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicked URLs as versioned cells (version = ts), five newest kept."""
     rows = _clicks(spark, data_dir).where(F.col("user").isNotNull() & F.col("url").isNotNull())
-    return X.versioned_cells(rows, "user", "info", "url", "ts", "url", max_versions=5)
+    return _delivered(X.versioned_cells(rows, "user", "info", "url", "ts", "url", max_versions=5), "click-url-cells")
 
 
 def last_url_per_user_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash 'last_url' entries: each user's URL of their latest click (greatest URL on ties)."""
     rows = _clicks(spark, data_dir).where(F.col("user").isNotNull() & F.col("url").isNotNull())
-    return X.latest_per_field(rows, "user", "url", ["ts", "url"], "last_url")
+    return _delivered(X.latest_per_field(rows, "user", "url", ["ts", "url"], "last_url"), "last-url-per-user")
 
 
 def click_log_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyless 'user,url,ts' message of every click, as published to a topic."""
-    return X.queue_messages(_clicks(spark, data_dir), ["user", "url", "ts"])
+    return _delivered(X.queue_messages(_click_stream(spark, data_dir), ["user", "url", "ts"]), "click-log-to-topic")
 
 
 def click_log_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +214,8 @@ SELECT "user", count(*) AS cnt FROM click_events WHERE "user" IS NOT NULL GROUP
 
 
 def batched_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buffers of 10 click rows delivered per partition, the last of each flushed short."""
-    return X.delivery_batches(_clicks(spark, data_dir), size=10)
+    """The buffers of 10 clicks that arrived; each landed file is a unit, and its last buffer may be shorter."""
+    return _buffers(_click_stream(spark, data_dir), "batched-delivery", size=10)
 
 
 # ---- streaming landings -----------------------------------------------------------------

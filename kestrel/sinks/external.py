@@ -1,18 +1,12 @@
-"""Sinks to external systems: databases, message queues, search indexes, key-value and
-wide-column stores.
-
-Shaping the payload is a plain DataFrame step, so it is planned, tested and reused like any
-other query. Delivery happens inside tasks through a client made by a caller-supplied
-factory (connections are never opened on the driver or fixed here). Writers buffer rows and
-flush in fixed-size batches and at the end of each partition; a failed task or a restarted
-stream re-delivers its rows, so every payload here is keyed to make re-delivery idempotent
-(replace by id, set by key, or append under a batch ledger).
+"""Payloads for external systems, and writers for databases and message queues.
+
+Shaping a payload is a plain DataFrame step. Search indexes, key-value and wide-column stores get theirs
+through ``kestrel.sinks.delivery``; databases and queues through Spark's own connectors.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,59 +14,6 @@ from pyspark.sql import functions as F
 from kestrel.sinks.files import delimited_line
 
 
-def deliver_in_batches(rows: Iterable, send: Callable[[list], None], size: int) -> int:
-    """Send ``rows`` in lists of ``size``; the last, shorter list is flushed too."""
-    buf, sent = [], 0
-    for r in rows:
-        buf.append(r)
-        if len(buf) >= size:
-            send(buf)
-            sent += len(buf)
-            buf = []
-    if buf:
-        send(buf)
-        sent += len(buf)
-    return sent
-
-
-def write_batched(df: DataFrame, client_factory: Callable[[], object], size: int = 10) -> None:
-    """Deliver rows (as dicts) to ``client.send(list)`` in buffers of ``size`` per partition.
-
-    Each task makes its own client, flushes a final partial buffer at the end of its partition
-    and closes the client. Inside a streaming ``foreachBatch`` with a checkpoint, a restart
-    re-delivers the whole unfinished batch, never a partial buffer.
-    """
-
-    def run(rows):
-        client = client_factory()
-        try:
-            deliver_in_batches((r.asDict(recursive=True) for r in rows), client.send, size)
-        finally:
-            close = getattr(client, "close", None)
-            if close:
-                close()
-
-    df.foreachPartition(run)
-
-
-def delivery_batches(df: DataFrame, size: int = 10) -> DataFrame:
-    """The buffers ``write_batched`` would deliver: ``partition, batch, rows`` (rows as JSON).
-
-    Rows are numbered within their partition in arrival order and cut into groups of ``size``;
-    the last group of a partition may be shorter.
-    """
-    numbered = df.select(
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.to_json(F.struct(*df.columns)).alias("_row"),
-    )
-    w = Window.partitionBy("partition").orderBy("_id")
-    grouped = numbered.withColumn("batch", F.floor((F.row_number().over(w) - 1) / size))
-    return grouped.groupBy("partition", "batch").agg(
-        F.sort_array(F.collect_list(F.struct("_id", "_row"))).alias("_rows")
-    ).select("partition", "batch", F.col("_rows._row").alias("rows"))
-
-
 def queue_messages(df: DataFrame, cols: list[str], sep: str = ",") -> DataFrame:
     """Keyless string messages ``key, value`` with value = the columns joined by ``sep``."""
     return df.select(F.lit(None).cast("string").alias("key"), delimited_line(cols, sep).alias("value"))
@@ -147,22 +88,6 @@ def jdbc_upserter(options: dict, table: str, keys: list[str], execute: Callable[
     return upsert
 
 
-def index_documents(docs: DataFrame, client_factory: Callable[[], object], index: str, size: int = 500) -> None:
-    """Bulk-index ``doc`` JSON rows; with a ``doc_id`` column a write replaces that document,
-    without one the index assigns ids."""
-    has_id = "doc_id" in docs.columns
-
-    def run(rows):
-        client = client_factory()
-
-        def send(batch):
-            client.bulk(index, [(r["doc_id"] if has_id else None, json.loads(r["doc"])) for r in batch])
-
-        deliver_in_batches((r.asDict() for r in rows), send, size)
-
-    docs.foreachPartition(run)
-
-
 def latest_per_field(df: DataFrame, field: str, value: str, order: list[str], hash_name: str) -> DataFrame:
     """The key-value entries ``hash_name, field, value`` where each field keeps the value of its
     greatest ``order`` row. Setting entries by field is idempotent."""
@@ -171,24 +96,6 @@ def latest_per_field(df: DataFrame, field: str, value: str, order: list[str], ha
                        F.col(f"_b.{value}").alias("value"))
 
 
-def write_kv_hash(entries: DataFrame, client_factory: Callable[[], object], size: int = 500) -> None:
-    """Set ``hash_name/field -> value`` entries through ``client.hset(name, mapping)``."""
-
-    def run(rows):
-        client = client_factory()
-
-        def send(batch):
-            by_name = {}
-            for r in batch:
-                by_name.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
-            for name, mapping in by_name.items():
-                client.hset(name, mapping)
-
-        deliver_in_batches((r.asDict() for r in rows), send, size)
-
-    entries.foreachPartition(run)
-
-
 def versioned_cells(df: DataFrame, row_key: str, family: str, qualifier: str, version: str, value: str,
                     max_versions: int = 5) -> DataFrame:
     """Wide-column cells ``row_key, family, qualifier, version, value`` keeping the newest
@@ -198,13 +105,3 @@ def versioned_cells(df: DataFrame, row_key: str, family: str, qualifier: str, ve
     ).select("row_key", F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), "version", "value")
     w = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("version"))
     return cells.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_versions).drop("_r")
-
-
-def write_cells(cells: DataFrame, client_factory: Callable[[], object], table: str, size: int = 500) -> None:
-    """Put cells through ``client.put(table, [cell, ...])``; the store keeps its own versions."""
-
-    def run(rows):
-        client = client_factory()
-        deliver_in_batches((r.asDict() for r in rows), lambda b: client.put(table, b), size)
-
-    cells.foreachPartition(run)
