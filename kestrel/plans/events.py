@@ -19,6 +19,7 @@ from kestrel.operators import stateful as S
 from kestrel.session import keep_state_on_disk, run_dir
 from kestrel.sources.streams import read_table_stream
 from kestrel.sources.tables import add_position, read_table, read_with_position, table_path
+from kestrel.streaming import clocked
 from kestrel.streaming.amended import amended_hours
 from kestrel.streaming.patterns import amended_matches
 from kestrel.streaming.runner import StreamRun, append_rows
@@ -325,42 +326,24 @@ def periodic_user_count_streaming(spark: SparkSession, data_dir: str) -> DataFra
     return drain(spark, "periodic_user_count", data_dir, "click_events", build)
 
 
+def _known_users(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table_stream(spark, data_dir, "click_events").where(F.col("user").isNotNull()).select(*columns)
+
+
 def delayed_notice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click emitted on arrival and again ten seconds of wall-clock time later.
-
-    Over the stored log every row arrives at the moment the job runs, so each click yields an
-    'arrival' row stamped with the run's time and a 'delayed' row ten seconds after it. The
-    live form with processing-time timers is ``kestrel.streaming.keyed.delayed_notice_stream``.
-    """
-    rows = read_table(spark, data_dir, "click_events", ["user", "url", "ts"]).where(F.col("user").isNotNull())
-    now = F.unix_millis(F.current_timestamp())
-    kinds = F.array(
-        F.struct(F.lit("arrival").alias("kind"), now.alias("emitted_ms")),
-        F.struct(F.lit("delayed").alias("kind"), (now + 10_000).alias("emitted_ms")),
-    )
-    return rows.select("user", "url", "ts", F.explode(kinds).alias("_k")).select(
-        "user", "url", "ts", "_k.kind", "_k.emitted_ms"
-    )
+    """Each click written when it arrives and again ten seconds later by the clock."""
+    clicks = _known_users(spark, data_dir, "user", "url", "ts")
+    return clocked.notices_repeated_after(clicks, StreamRun(run_dir(spark, "delayed-notice")), delay_ms=10_000)
 
 
 def expiring_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click counts per user with idle expiry: over the stored log, read in one pass at one
-    instant, no user is idle between clicks, so each count is the user's full count. The
-    live form with processing-time expiry is ``kestrel.streaming.keyed.expiring_count_stream``."""
-    rows = read_table(spark, data_dir, "click_events", ["user"]).where(F.col("user").isNotNull())
-    return rows.groupBy("user").agg(F.count(F.lit(1)).alias("cnt"))
+    """Click counts per user; the count of a user without clicks for 30 minutes, by the clock, starts again."""
+    return clocked.counts_until_idle(_known_users(spark, data_dir, "user"), StreamRun(run_dir(spark, "expiring-counts")), "user", idle_ms=1_800_000)
 
 
 def processing_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click counts per user in tumbling 5 s and sliding 10 s / 5 s windows of processing time.
-
-    Rows are stamped with the time they are processed, then windowed like event time; a
-    stream stamps each micro-batch as it arrives (``processing_time_windows`` on a stream).
-    """
-    from kestrel.operators.windows import processing_time_windows
-
-    rows = read_table(spark, data_dir, "click_events", ["user"]).where(F.col("user").isNotNull())
-    return processing_time_windows(rows, "user")
+    """Click counts per user in tumbling 5 s and sliding 10 s / 5 s windows of the time at which clicks arrive."""
+    return clocked.arrival_windows(_known_users(spark, data_dir, "user"), StreamRun(run_dir(spark, "arrival-windows")), "user", slide_ms=5_000)
 
 
 def login_fail_alerts_streaming(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

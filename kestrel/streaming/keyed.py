@@ -206,66 +206,6 @@ def periodic_count_stream(clicks: DataFrame, period_ms: int = 10_000) -> DataFra
     )
 
 
-def expiring_count_stream(clicks: DataFrame, idle: str = "30 minutes") -> DataFrame:
-    """Unwindowed click count per user whose state expires after ``idle`` processing time
-    without clicks, so a returning user's count restarts from 1. Emits ``user, cnt`` per
-    micro-batch for the users seen in it (update semantics)."""
-    import re
-
-    amount, unit = re.match(r"(\d+)\s*(\w+)", idle).groups()
-    ms = int(amount) * {"second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000,
-                        "hour": 3_600_000, "hours": 3_600_000}[unit]
-
-    def step(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        n = state.get[0] if state.exists else 0
-        n += sum(len(p) for p in pdfs)
-        state.update((n,))
-        state.setTimeoutDuration(ms)
-        yield pd.DataFrame({"user": [key[0]], "cnt": [n]})
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        step, "user string, cnt long", "n long", "update", GroupStateTimeout.ProcessingTimeTimeout
-    )
-
-
-def delayed_notice_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame:
-    """Each click on arrival and again ``delay_ms`` of processing time later.
-
-    Arrivals are emitted at once with their processing time; the same rows wait in state and
-    are emitted again by a processing-time timeout once the delay has passed.
-    """
-    import time
-
-    def step(key, pdfs, state: GroupState):
-        now = int(time.time() * 1000)
-        waiting = list(state.get[0]) if state.exists else []
-        out = []
-        for pdf in pdfs:
-            for url, ts in zip(pdf["url"], pdf["ts"]):
-                out.append((key[0], url, int(ts), "arrival", now))
-                waiting.append({"url": url, "ts": int(ts), "due": now + delay_ms})
-        still = []
-        for w in waiting:
-            if w["due"] <= now:
-                out.append((key[0], w["url"], w["ts"], "delayed", now))
-            else:
-                still.append(w)
-        if still:
-            state.update((still,))
-            state.setTimeoutDuration(max(1, min(w["due"] for w in still) - now))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=["user", "url", "ts", "kind", "emitted_ms"])
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        step, "user string, url string, ts long, kind string, emitted_ms long",
-        "waiting array<struct<url: string, ts: long, due: long>>", "append", GroupStateTimeout.ProcessingTimeTimeout,
-    )
-
-
 def leader_batch_writer(output: str, leaders: str):
     """A ``foreachBatch`` function continuing the running leader across micro-batches.
 
