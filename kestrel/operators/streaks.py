@@ -70,24 +70,19 @@ def flagged_runs(df: DataFrame, keys: list[str], order: str, flag: str) -> DataF
 
 def longest_runs(runs: DataFrame, keys: list[str], length: str = "run_length") -> DataFrame:
     """Keep each key's runs of greatest length, all of them on a tie."""
-    best = runs.groupBy(*keys).agg(F.max(length).alias("_best"))
-    return runs.join(best, keys).where(F.col(length) == F.col("_best")).drop("_best")
+    best = F.max(length).over(Window.partitionBy(*keys))
+    return runs.withColumn("_best", best).where(F.col(length) == F.col("_best")).drop("_best")
 
 
-def current_run_length(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFrame:
-    """Length of the run ending on each key's last row; 0 when that row is an absence.
+def longest_and_current_run(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFrame:
+    """Per key the longest run of flagged rows and the run that ends on its last row (0 if that is an absence).
 
-    Counts the rows after the key's last absence, with one aggregation and no window.
+    Returns ``keys, longest_length, current_length``. The absences so far number the stretches between
+    them, so that one pass over a key's rows finds both.
     """
-    last = df.groupBy(*keys).agg(
-        F.max(order).alias("_last"),
-        F.max(F.when(F.col(flag) != 1, F.col(order))).alias("_last_absent"),
-    )
-    tail = df.join(last, keys).groupBy(*keys).agg(
-        F.sum(
-            F.when(
-                F.col("_last_absent").isNull() | (F.col(order) > F.col("_last_absent")), F.lit(1)
-            ).otherwise(F.lit(0))
-        ).alias("current_length")
-    )
-    return tail
+    present = F.coalesce(F.col(flag) == 1, F.lit(False))
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = df.withColumn("_absences", F.count(F.when(~present, 1)).over(so_far)).groupBy(*keys, "_absences").agg(
+        F.count(F.when(present, 1)).alias("_days"))
+    return stretches.groupBy(*keys).agg(
+        F.max("_days").alias("longest_length"), F.max_by("_days", "_absences").alias("current_length"))

@@ -256,16 +256,8 @@ def longest_attendance_streak(attendance: DataFrame) -> DataFrame:
 
 def attendance_summary(attendance: DataFrame) -> DataFrame:
     """Per user the longest run and the run ending on the latest day (0 if absent then)."""
-    longest = attendance_runs(attendance).groupBy("user_id").agg(F.max("days").alias("longest_days"))
-    current = streaks.current_run_length(attendance, ["user_id"], "login_date", "flag")
-    return (
-        current.join(longest, "user_id", "left")
-        .select(
-            "user_id",
-            F.coalesce("longest_days", F.lit(0)).cast("int").alias("longest_days"),
-            F.col("current_length").cast("int").alias("current_days"),
-        )
-    )
+    runs = streaks.longest_and_current_run(attendance, ["user_id"], "login_date", "flag")
+    return runs.select("user_id", F.col("longest_length").cast("int").alias("longest_days"), F.col("current_length").cast("int").alias("current_days"))
 
 
 def top_orders_by_amount(orders: DataFrame, k: int = 10) -> DataFrame:
