@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import prices
+from kestrel.plans import events, prices
 from kestrel.streaming import runner
 from tests.test_click_streams import clicks
 from tests.test_feed_and_prices import CHANGES
@@ -10,6 +10,7 @@ from tests.test_late_rows import CLICKS, land
 
 JOBS = [
     (prices, "click_price_shown"),
+    (events, "delayed_notice"),
 ]
 
 
