@@ -11,6 +11,7 @@ from tests.test_late_rows import CLICKS, land
 JOBS = [
     (prices, "click_price_shown"),
     (events, "delayed_notice"),
+    (events, "expiring_click_counts"),
 ]
 
 
