@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import events, prices
+from kestrel.plans import events, movement, prices
 from kestrel.streaming import runner
 from tests.test_click_streams import clicks
 from tests.test_feed_and_prices import CHANGES
@@ -12,6 +12,7 @@ JOBS = [
     (prices, "click_price_shown"),
     (events, "delayed_notice"),
     (events, "expiring_click_counts"),
+    (movement, "click_count_upsert"),
 ]
 
 
