@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import events, movement, prices
+from kestrel.plans import click_streams, events, movement, prices
 from kestrel.streaming import runner
 from tests.test_click_streams import clicks
 from tests.test_feed_and_prices import CHANGES
@@ -13,6 +13,7 @@ JOBS = [
     (events, "delayed_notice"),
     (events, "expiring_click_counts"),
     (movement, "click_count_upsert"),
+    (click_streams, "every_fifth_mean_ts"),
 ]
 
 
