@@ -14,6 +14,7 @@ JOBS = [
     (events, "expiring_click_counts"),
     (movement, "click_count_upsert"),
     (click_streams, "every_fifth_mean_ts"),
+    (click_streams, "running_click_count"),
 ]
 
 
