@@ -15,6 +15,7 @@ JOBS = [
     (movement, "click_count_upsert"),
     (click_streams, "every_fifth_mean_ts"),
     (click_streams, "running_click_count"),
+    (click_streams, "running_click_max"),
 ]
 
 
