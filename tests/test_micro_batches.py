@@ -16,6 +16,7 @@ JOBS = [
     (click_streams, "every_fifth_mean_ts"),
     (click_streams, "running_click_count"),
     (click_streams, "running_click_max"),
+    (click_streams, "running_latest_click_row"),
 ]
 
 
