@@ -3,7 +3,9 @@
 import pytest
 
 from kestrel.plans import click_streams, events, movement, prices
+from kestrel.sources import streams
 from kestrel.streaming import runner
+from tests.oracle import rows_of_spark
 from tests.test_click_streams import clicks
 from tests.test_feed_and_prices import CHANGES
 from tests.test_late_rows import CLICKS, land
@@ -17,6 +19,7 @@ JOBS = [
     (click_streams, "running_click_count"),
     (click_streams, "running_click_max"),
     (click_streams, "running_latest_click_row"),
+    (events, "running_top_viewer_streaming"),
 ]
 
 
@@ -36,3 +39,9 @@ def test_small_files_share_a_micro_batch(spark, log, tmp_path, monkeypatch, modu
     getattr(module, name)(spark, log)
     commits = [p for p in (tmp_path / "run" / "checkpoint" / "commits").iterdir() if p.name.isdigit()]
     assert len(commits) <= 2  # the second one may hold no rows
+
+
+def test_leader_goes_on_over_micro_batches(spark, log, monkeypatch):
+    read = streams.read_table_stream
+    monkeypatch.setattr(events, "read_table_stream", lambda *a: read(*a, batch_bytes=1))
+    assert rows_of_spark(events.running_top_viewer_streaming(spark, log)) == rows_of_spark(events.running_top_viewer(spark, log))
