@@ -10,7 +10,6 @@ user, so its size is bounded by the trigger's batch size, never by the log.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,26 +38,6 @@ def running_count_stream(clicks: DataFrame) -> DataFrame:
     )
 
 
-def user_path_stream(clicks: DataFrame) -> DataFrame:
-    """``log_offset, file_no, user, url, n, prev_url``: each click's number and the url before it, per user.
-
-    Clicks are in order of ``file_no``, then ``log_offset``. State holds a user's count and last url.
-    """
-
-    def step(key, pdfs, state: GroupState):
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["file_no", "log_offset"])
-        n, last = state.get if state.exists else (0, None)
-        urls = [None if pd.isna(u) else u for u in rows["url"]]
-        rows["n"] = range(n + 1, n + 1 + len(rows))
-        rows["prev_url"] = [last, *urls[:-1]]
-        state.update((n + len(rows), urls[-1]))
-        yield rows[["log_offset", "file_no", "user", "url", "n", "prev_url"]]
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        step, "log_offset long, file_no long, user string, url string, n long, prev_url string", "n long, url string", "append",
-        GroupStateTimeout.NoTimeout)
-
-
 def running_max_first_stream(clicks: DataFrame) -> DataFrame:
     """``pos, user, url, max_ts``: running maximum of ts, url of the user's first row."""
 
@@ -80,43 +59,6 @@ def running_max_first_stream(clicks: DataFrame) -> DataFrame:
     )
 
 
-def latest_row_stream(clicks: DataFrame) -> DataFrame:
-    """``pos, user, best_pos, url, ts``: after each click, the user's row with the greatest ts so far (of equal ones, the first)."""
-
-    def step(key, pdfs, state: GroupState):
-        rows = _rows(pdfs)
-        held = rows[["pos", "url", "ts"]].rename(columns={"pos": "best_pos"})
-        if state.exists:
-            held = pd.concat([pd.DataFrame([state.get], columns=held.columns), held], ignore_index=True)
-        top = held["ts"].cummax()
-        leads = (held["ts"] > top.shift(1)) | (held.index == held.index[0])
-        best = held.iloc[pd.Series(range(len(held))).where(leads.to_numpy()).ffill().astype(int)].reset_index(drop=True)
-        url = best["url"].iloc[-1]
-        state.update((int(best["best_pos"].iloc[-1]), None if pd.isna(url) else url, int(best["ts"].iloc[-1])))
-        best = best.tail(len(rows)).reset_index(drop=True)
-        yield pd.DataFrame({"pos": rows["pos"].to_numpy(), "user": key[0], "best_pos": best["best_pos"], "url": best["url"], "ts": best["ts"]})
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        step, "pos long, user string, best_pos long, url string, ts long", "pos long, url string, ts long", "append", GroupStateTimeout.NoTimeout)
-
-
-def longest_urls_stream(clicks: DataFrame, n: int = 2) -> DataFrame:
-    """``user, rn, url, url_length``: each user's ``n`` longest urls so far (of equal length, the first in order).
-
-    An updating result: after each micro-batch, the rows of the users in it. State is ``n`` urls per user.
-    """
-
-    def step(key, pdfs, state: GroupState):
-        held = list(state.get[0]) if state.exists else []
-        for rows in pdfs:
-            held = heapq.nsmallest(n, [*held, *rows["url"]], key=lambda url: (-len(url), url))
-        state.update((held,))
-        yield pd.DataFrame({"user": key[0], "rn": range(1, len(held) + 1), "url": held, "url_length": [len(url) for url in held]})
-
-    return clicks.groupBy("user").applyInPandasWithState(
-        step, "user string, rn int, url string, url_length int", "urls array<string>", "update", GroupStateTimeout.NoTimeout)
-
-
 def count_changelog_stream(clicks: DataFrame) -> DataFrame:
     """``pos, op, user, cnt``: '+I' for a user's first row, then '-U' and '+U' per row."""
 

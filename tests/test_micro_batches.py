@@ -20,6 +20,7 @@ JOBS = [
     (click_streams, "running_click_max"),
     (click_streams, "running_latest_click_row"),
     (events, "running_top_viewer_streaming"),
+    (click_streams, "two_longest_urls_per_user"),
 ]
 
 
