@@ -21,6 +21,7 @@ JOBS = [
     (click_streams, "running_latest_click_row"),
     (events, "running_top_viewer_streaming"),
     (click_streams, "two_longest_urls_per_user"),
+    (click_streams, "user_click_changelog"),
 ]
 
 
