@@ -23,6 +23,7 @@ JOBS = [
     (events, "running_top_viewer_streaming"),
     (click_streams, "two_longest_urls_per_user"),
     (click_streams, "user_click_changelog"),
+    (movement, "click_log_to_parquet"),
 ]
 
 
