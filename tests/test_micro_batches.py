@@ -24,6 +24,7 @@ JOBS = [
     (click_streams, "two_longest_urls_per_user"),
     (click_streams, "user_click_changelog"),
     (movement, "click_log_to_parquet"),
+    (movement, "click_log_rolling_text"),
 ]
 
 
