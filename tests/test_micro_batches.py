@@ -5,7 +5,7 @@ import pytest
 from kestrel.plans import click_streams, events, movement, prices
 from kestrel.sources import streams
 from kestrel.sources.tables import read_table
-from kestrel.streaming import runner
+from kestrel.streaming import carried, runner
 from tests.oracle import rows_of_spark
 from tests.test_click_streams import clicks
 from tests.test_feed_and_prices import CHANGES
@@ -52,6 +52,16 @@ def test_leader_goes_on_over_micro_batches(spark, log, monkeypatch):
     assert rows_of_spark(events.running_top_viewer_streaming(spark, log)) == rows_of_spark(events.running_top_viewer(spark, log))
 
 
+@pytest.mark.parametrize("name", ["running_click_max", "running_latest_click_row", "user_click_changelog"])
+def test_busy_users_are_cut_into_buckets(spark, log, monkeypatch, name):
+    """One file in each micro-batch, where some users count as busy."""
+    read = streams.read_table_stream
+    monkeypatch.setattr(click_streams, "read_table_stream", lambda *a: read(*a, batch_bytes=1))
+    monkeypatch.setattr(carried, "BUSY_ROWS", 15)
+    monkeypatch.setattr(carried, "BUCKET_SIZE", 7)
+    assert rows_of_spark(getattr(click_streams, name)(spark, log)) == rows_of_spark(getattr(events, name)(spark, log))
+
+
 def test_creations_meet_only_clicks_of_their_time(spark, tmp_path, monkeypatch):
     """One made-up user with many clicks and creations, some at the edges of the bounds."""
     start = 1_633_046_400_000
