@@ -2,6 +2,7 @@
 emit exactly the rows of the batch forms."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -114,6 +115,18 @@ def test_periodic_counts_long_chain(spark):
     assert {tuple(r) for r in S.periodic_counts(df, 10_000, max_chain_rows=3).collect()} == want
 
 
+def test_periodic_counts_over_many_blocks(spark):
+    """Made-up users: one who never pauses for ten hours, one with pauses of up to two hours, one quiet user."""
+    rnd = random.Random(4)
+    rows = [("busy", 7_000_000 + rnd.randrange(36_000_000)) for _ in range(12_000)]
+    rows += [("pausing", t + rnd.randrange(9_000)) for t in (rnd.randrange(10) * 7_200_000 - 4_000 for _ in range(300)) for _ in range(3)]
+    rows += [("quiet", 5), ("quiet", 10_005), ("quiet", 10_006)]
+    df = spark.createDataFrame(rows, "user string, ts long")
+    got = [tuple(r) for r in S.periodic_counts(df, 10_000, max_chain_rows=100).collect()]
+    want = _periodic_python(rows)
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_periodic_stream_equals_batch(spark, sf0001):
     from kestrel.plans import events
 
