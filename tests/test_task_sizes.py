@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import windows as W
 from kestrel.streaming.amended import amended_hours
 
 PIECES = "spark.sql.files.maxPartitionBytes"
@@ -25,3 +26,8 @@ def test_micro_batches_are_computed_in_small_pieces(spark, clicks):
 
     assert amended_hours(spark, "pieces", clicks, "click_events", ["user", "ts"], report, F.col("ts")).count() == 95
     assert "16m" in seen and spark.conf.get(PIECES) == before
+
+
+def test_early_counts_group_clicks_once(spark, clicks):
+    counts = W.early_window_counts_batch(spark.read.parquet(f"{clicks}/click_events.parquet"), ["url"], 10_000, 1_000)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
