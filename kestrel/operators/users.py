@@ -11,6 +11,9 @@ from kestrel.operators.running import Running, keyed_running
 MONEY = "decimal(16,2)"
 MONEY_SUM = "decimal(38,2)"
 
+# Links times saves of the friends that one task matches.
+MATCHES = 1 << 21
+
 # Membership tiers: lower bound of cumulative spend and the tier's name, in rising order.
 SPEND_TIERS = [
     (0, "regular"),
@@ -110,12 +113,24 @@ def friend_recommendations(friends: DataFrame, favors: DataFrame) -> DataFrame:
 
     Matching is on (user, product) as two columns. De-duplicating the links and saves first
     keeps the one-hop join from multiplying repeated rows.
+
+    A friend with many links and many saves meets each with each. The saves of such a friend are dealt into
+    parts, and the number of tasks follows the number of matches, so that none holds many times ``MATCHES``.
     """
     links = friends.select(F.col("user1_id").alias("user_id"), F.col("user2_id").alias("friend_id")).distinct()
     saved = favors.select("user_id", "sku_id").distinct()
-    by_friends = links.join(
-        saved.select(F.col("user_id").alias("friend_id"), "sku_id"), "friend_id"
-    ).select("user_id", "sku_id").distinct()
+    by_friend = saved.withColumnRenamed("user_id", "friend_id")
+    met = links.groupBy("friend_id").agg(F.count("*").alias("_links")).join(
+        by_friend.groupBy("friend_id").agg(F.count("*").alias("_saves")), "friend_id"
+    ).select("friend_id", (F.col("_links") * F.col("_saves")).alias("_matches"))
+    tasks = (met.agg(F.sum("_matches")).first()[0] or 0) // MATCHES + 1
+    parts = met.where(F.col("_matches") > MATCHES).select("friend_id", F.ceil(F.col("_matches") / MATCHES).cast("int").alias("_parts"))
+    n = F.coalesce("_parts", F.lit(1))
+    dealt_links = links.join(parts, "friend_id", "left").select("user_id", "friend_id", F.explode(F.sequence(F.lit(0), n - 1)).alias("_part"))
+    dealt_saves = by_friend.join(parts, "friend_id", "left").select("friend_id", "sku_id", F.pmod(F.xxhash64("sku_id"), n).cast("int").alias("_part"))
+    key = ["friend_id", "_part"]
+    matches = dealt_links.repartition(tasks, *key).join(dealt_saves.repartition(tasks, *key), key)
+    by_friends = matches.select("user_id", "sku_id").repartition(tasks, "user_id", "sku_id").distinct()
     return by_friends.join(saved, ["user_id", "sku_id"], "left_anti")
 
 

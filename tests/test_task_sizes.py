@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import users as U
 from kestrel.operators import windows as W
 from kestrel.streaming.amended import amended_hours
+from tests.oracle import rows_of_spark
 
 PIECES = "spark.sql.files.maxPartitionBytes"
 
@@ -31,3 +33,12 @@ def test_micro_batches_are_computed_in_small_pieces(spark, clicks):
 def test_early_counts_group_clicks_once(spark, clicks):
     counts = W.early_window_counts_batch(spark.read.parquet(f"{clicks}/click_events.parquet"), ["url"], 10_000, 1_000)
     assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_saves_of_a_busy_friend_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(U, "MATCHES", 7)
+    links = [(u, 0) for u in range(1, 12)] + [(0, 3), (3, 4), (3, 4), (5, 99)]
+    saves = [(0, s) for s in range(9)] + [(3, 2), (3, 50), (4, 51), (4, 51), (7, 8)]
+    got = U.friend_recommendations(spark.createDataFrame(links, "user1_id long, user2_id long"), spark.createDataFrame(saves, "user_id long, sku_id long"))
+    want = {(u, s) for u, f in links for g, s in saves if f == g} - set(saves)
+    assert rows_of_spark(got) == sorted(want)
