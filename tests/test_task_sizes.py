@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import users as U
 from kestrel.operators import windows as W
+from kestrel.plans import movement
 from kestrel.streaming.amended import amended_hours
 from tests.oracle import rows_of_spark
 
@@ -35,6 +36,12 @@ def test_early_counts_group_clicks_once(spark, clicks):
     assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_delivered_files_have_bounded_size(spark, clicks, monkeypatch):
+    monkeypatch.setattr(movement, "UNIT_ROWS", 20)
+    units = movement.batched_sink_delivery(spark, clicks).groupBy("unit").agg(F.sum(F.size("rows")).alias("n"))
+    assert sorted(r.n for r in units.collect()) == [15, 20, 20, 20, 20]
+
+
 def test_saves_of_a_busy_friend_are_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(U, "MATCHES", 7)
     links = [(u, 0) for u in range(1, 12)] + [(0, 3), (3, 4), (3, 4), (5, 99)]
